@@ -28,24 +28,43 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+# JSON kind of each variant type name; names with parameters are looked up by
+# their leading word (DECIMAL(4,2) as DECIMAL, ARRAY<...> as ARRAY).
+_KIND_OF_TYPE = {
+    "VOID": "null",
+    "BIGINT": "integer",
+    "INT": "integer",
+    "SMALLINT": "integer",
+    "TINYINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
+
 def kind_of(type_name: Column) -> Column:
     """Map a variant type name to a JSON kind.
 
     Kinds: null, integer, number (any non-integer number), boolean, string,
     array, object. A missing value gives null.
     """
-    t = type_name
-    return (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", "null")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "STRING", "string")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t.startswith("OBJECT"), "object")
-        .otherwise("other")
-    )
+    lookup = F.create_map(*[F.lit(x) for pair in _KIND_OF_TYPE.items() for x in pair])
+    head = F.regexp_extract(type_name, r"^[A-Z]+", 0)
+    return F.when(type_name.isNotNull(), F.coalesce(lookup[head], F.lit("other")))
+
+
+def object_entries(v: Column) -> Column:
+    """A parsed JSON object as a map from field name to VARIANT value; null otherwise."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def object_kinds(v: Column) -> Column:
+    """A map from each top-level field name of a JSON object to its value's JSON kind."""
+    return F.transform_values(object_entries(v), lambda _, x: kind_of(F.schema_of_variant(x)))
 
 
 def field_value(v: Column, field: str) -> Column:
