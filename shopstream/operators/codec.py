@@ -39,12 +39,15 @@ REJECT_REASONS = [
 ]
 
 
-def encode_json(df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """One ``value`` column: each row as a flat JSON object in column order.
+def encode_json(
+    df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss", keep: Sequence[str] = ()
+) -> DataFrame:
+    """A ``value`` column: each row as a flat JSON object in column order.
 
     Numbers and booleans are unquoted, null fields are written as JSON null,
     dates as ``yyyy-MM-dd`` and timestamps in UTC; text is escaped so quotes,
-    backslashes, line feeds and Unicode survive.
+    backslashes, line feeds and Unicode survive. ``keep`` columns (such as a
+    message key) are kept beside the value.
     """
     options = {
         "ignoreNullFields": "false",
@@ -52,7 +55,8 @@ def encode_json(df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") ->
         "dateFormat": "yyyy-MM-dd",
         "timeZone": "UTC",
     }
-    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("value"))
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("value")
+    return df.select(*keep, value)
 
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
