@@ -107,16 +107,23 @@ def read_messages(
 
 
 def read_record_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int = 1,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Bus records stored as Parquet (topic, partition, offset, arrival, payload), as a stream.
 
     Reads the files named ``name`` inside ``folder``; each trigger takes at
-    most ``max_files_per_trigger`` new files, so batches stay bounded.
+    most ``max_files_per_trigger`` new files, so batches stay bounded. With
+    ``spread_to`` each batch is spread over that many tasks before parsing,
+    for sources whose files are few and large.
     """
-    return (
+    stream = (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("pathGlobFilter", name)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
     )
+    return stream.repartition(spread_to) if spread_to else stream
