@@ -42,8 +42,8 @@ def test_match_any_column_matches_sql_and_splits(spark, sf001):
     total = synthesis.products_table(spark, sf001).count()
     assert hits.count() + rest.count() == total
     assert hits.intersect(rest).count() == 0
-    assert rest.where("product_name = 'Meat Pie'").count() >= 1
-    assert hits.where("product_name = 'Meat Pie'").count() == 0
+    assert rest.where("product_name LIKE '%Meat Pie%'").count() >= 1
+    assert hits.where("product_name LIKE '%Meat Pie%'").count() == 0
 
 
 def test_quantities_follow_bands(spark, sf0001):
