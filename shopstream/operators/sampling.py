@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.draws import uniform_index
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.session import scratch_path
 
 _POSITION_BITS = 33
@@ -128,7 +129,13 @@ def attach_from_pool(
     columns: Sequence[str],
     prefix: str = "",
 ) -> DataFrame:
-    """Give each fact the ``columns`` of one row drawn evenly from the pool it names."""
+    """Give each fact the ``columns`` of one row drawn evenly from the pool it names.
+
+    The pools' row count is known exactly, so they are broadcast when small
+    enough and the facts are never shuffled. Larger pools are sort-merge
+    joined; a small pool drawn by many facts then concentrates them on few
+    keys, which adaptive execution splits.
+    """
     ix = uniform_index(seed, tag, key, pools.size_of(pool))
     picked = facts.withColumn("_pool", pool).withColumn("_ix", ix)
     side = pools.table.select(
@@ -136,6 +143,7 @@ def attach_from_pool(
         F.col("ix").alias("_ix"),
         *[F.col(c).alias(prefix + c) for c in columns],
     )
+    side = broadcast_if_small(side, rows=sum(pools.sizes.values()))
     return picked.join(side, ["_pool", "_ix"], "inner").drop("_pool", "_ix")
 
 
@@ -226,10 +234,11 @@ def eligible_join(
     """Give each fact one ``pick`` value evenly among those whose ``on`` list holds its value.
 
     A fact whose value no entry offers keeps a null. There is one choice
-    list per distinct offered value, so the planner broadcasts them when the
-    catalogue is small and sort-merge joins them otherwise.
+    list per distinct offered value (a few categories), so a join on it
+    would put all facts of a category in one task: the lists are counted
+    and broadcast.
     """
-    choices = eligible_choices(catalogue, on, pick)
+    choices = broadcast_if_small(eligible_choices(catalogue, on, pick))
     joined = facts.join(choices, facts[fact_column] == choices["_on"], "left").drop("_on")
     n = F.size("_choices")
     chosen = F.when(

@@ -42,7 +42,7 @@ def failure_pipeline() -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=[*encoded, "qty"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
         ]
     )
 

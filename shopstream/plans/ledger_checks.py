@@ -5,10 +5,10 @@ quality rules, repeated load batches, references to unknown customers or
 products, prices that differ from the list price, websites that do not sell
 the category, inconsistent transaction ids and skewed customers.
 
-Joins against the dimensions are plain equi-joins: adaptive execution turns
-them into broadcast joins when the runtime size of the dimension side is
-below the broadcast threshold, and otherwise splits the partitions of a hot
-key (one customer can hold a tenth of all sales) across several tasks.
+Joins against small or low-cardinality sides are broadcast after a size
+check, so the orders are not shuffled; joins against large dimensions are
+left to the planner, with adaptive execution splitting the partitions of a
+hot key (one customer can hold a tenth of all sales) across several tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import epoch_day, utc_date
 from shopstream.functions.quality import ledger_rule_tests
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.measures import distinct_orders
 from shopstream.operators.quality import rule_counts, split_by_quality, tag_quality
 from shopstream.operators.shares import total_orders
@@ -88,24 +89,38 @@ def dedupe_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return spark.read.parquet(out_path)
 
 
+def _missing_ids(ids: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct ``key`` values of ``ids`` that ``dimension`` lacks, flagged."""
+    return (
+        ids.select(key)
+        .distinct()
+        .join(dimension.select(key), key, "left_anti")
+        .withColumn(flag, F.lit(True))
+    )
+
+
 def unknown_dimension_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders naming a customer or a product that the dimension tables lack."""
+    """Orders naming a customer or a product that the dimension tables lack.
+
+    The missing ids are found among the distinct ids first (an aggregation
+    that collapses a hot customer map-side), then attached to the orders.
+    The missing ids are few, so they are broadcast after a count and the
+    orders are not shuffled for the join.
+    """
     orders = distinct_orders(_ledger(spark, tables_dir)).select(
         "order_id", "customer_id", "product_id"
     )
-    customers = read_table(spark, tables_dir, "customer_master").select(
-        "customer_id", F.lit(True).alias("has_customer")
-    )
-    products = read_table(spark, tables_dir, "product_master").select(
-        "product_id", F.lit(True).alias("has_product")
-    )
-    joined = orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    customers = read_table(spark, tables_dir, "customer_master")
+    products = read_table(spark, tables_dir, "product_master")
+    missing_c = broadcast_if_small(_missing_ids(orders, customers, "customer_id", "missing_customer"))
+    missing_p = broadcast_if_small(_missing_ids(orders, products, "product_id", "missing_product"))
+    joined = orders.join(missing_c, "customer_id", "left").join(missing_p, "product_id", "left")
     return joined.select(
         "order_id",
         "customer_id",
         "product_id",
-        F.col("has_customer").isNull().alias("missing_customer"),
-        F.col("has_product").isNull().alias("missing_product"),
+        F.coalesce(F.col("missing_customer"), F.lit(False)).alias("missing_customer"),
+        F.coalesce(F.col("missing_product"), F.lit(False)).alias("missing_product"),
     ).where(F.col("missing_customer") | F.col("missing_product"))
 
 
@@ -151,9 +166,11 @@ def website_category_violations(spark: SparkSession, tables_dir: str) -> DataFra
     sold = sells.select(F.col("category").alias("product_category")).distinct().withColumn(
         "has_site", F.lit(True)
     )
-    joined = orders.join(pairs, ["ecommerce_website_name", "product_category"], "left").join(
-        sold, "product_category", "left"
-    )
+    # Both sides are keyed on a handful of categories; a shuffle join would
+    # put each category's orders in one task, so they are broadcast.
+    joined = orders.join(
+        broadcast_if_small(pairs), ["ecommerce_website_name", "product_category"], "left"
+    ).join(broadcast_if_small(sold), "product_category", "left")
     problem = F.when(
         F.col("ecommerce_website_name").isNotNull() & F.col("sells").isNull(), "wrong_site"
     ).when(F.col("ecommerce_website_name").isNull() & F.col("has_site").isNotNull(), "missing_site")
@@ -191,7 +208,10 @@ def hot_customer_report(
     per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     hot = per_customer.where(F.col("orders") >= F.lit(min_share * n))
     names = read_table(spark, tables_dir, "customer_master").select("customer_id", "customer_name")
-    return hot.join(names, "customer_id", "left").select(
+    # At most 1 / min_share customers can hold min_share of the orders each,
+    # so the hot set is broadcast and the customer table is only scanned.
+    named = names.join(F.broadcast(hot), "customer_id", "right")
+    return named.select(
         "customer_id",
         "customer_name",
         "orders",
