@@ -32,12 +32,23 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quality_split(tagged: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write clean rows and rejected rows (with their rule list) as two tables."""
-    clean, rejected = split_by_quality(tagged)
-    clean_path, rejected_path = f"{out_dir}/clean", f"{out_dir}/rejected"
-    clean.write.mode("overwrite").parquet(clean_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    return clean_path, rejected_path
+    """Write clean rows and rejected rows (with their rule list) as two tables in one pass.
+
+    One write partitioned by cleanliness produces both tables; the clean
+    table drops the empty rule list.
+    """
+    flagged = tagged.withColumn("is_clean", F.size("broken_rules") == 0)
+    flagged.write.mode("overwrite").partitionBy("is_clean").parquet(out_dir)
+    return f"{out_dir}/is_clean=true", f"{out_dir}/is_clean=false"
+
+
+def read_quality_split(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean and the rejected rows written by ``write_quality_split``."""
+    both = spark.read.parquet(out_dir)
+    is_clean = F.col("is_clean").cast("string") == "true"
+    clean = both.where(is_clean).drop("is_clean", "broken_rules")
+    rejected = both.where(~is_clean).drop("is_clean")
+    return clean, rejected
 
 
 def check_sale_quality(
@@ -45,20 +56,22 @@ def check_sale_quality(
 ) -> DataFrame:
     """Count orders breaking each quality rule; write clean and rejected orders apart.
 
-    The counts come from the two written tables, so the ledger is read once.
+    The ledger is read once, into the two tables; the counts come from the
+    rule lists of the written rows.
     """
     out_dir = out_dir or scratch_path(spark, "quality")
-    tagged = tag_quality(distinct_orders(_ledger(spark, tables_dir)))
-    clean_path, rejected_path = write_quality_split(tagged, out_dir)
-    n_clean = spark.read.parquet(clean_path).select(F.lit(1).alias("one"))
-    rejected = spark.read.parquet(rejected_path)
-    n = n_clean.count() + rejected.count()
+    write_quality_split(tag_quality(distinct_orders(_ledger(spark, tables_dir))), out_dir)
     names = [name for name, _ in ledger_rule_tests()]
-    per_rule = rejected.agg(
-        *[F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in names]
-    ).unpivot(ids=[], values=names, variableColumnName="rule", valueColumnName="broken")
+    written = spark.read.parquet(out_dir).select("broken_rules")
+    counted = written.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in names],
+    )
+    per_rule = counted.unpivot(
+        ids=["_n"], values=names, variableColumnName="rule", valueColumnName="broken"
+    )
     return per_rule.select(
-        "rule", "broken", F.try_divide(F.col("broken"), F.lit(n)).cast("double").alias("share")
+        "rule", "broken", F.try_divide(F.col("broken"), F.col("_n")).cast("double").alias("share")
     )
 
 

@@ -43,5 +43,7 @@ def trend_association_rules(
 ) -> DataFrame:
     """Rules 'these attribute values imply that one' with support, confidence and lift."""
     items, width, n = _items(spark, tables_dir)
-    frequent = frequent_itemsets(items, width, min_share, n)
+    # The frequent sets feed three sides of the rule joins; they are few, so
+    # they are computed once into the checkpoint folder.
+    frequent = frequent_itemsets(items, width, min_share, n).checkpoint(eager=True)
     return association_rules(frequent, n, min_confidence, min_lift)

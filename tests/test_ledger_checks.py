@@ -33,9 +33,9 @@ def test_quality_split_partitions_the_orders(spark, sf0001, tmp_path):
     from shopstream.operators.quality import tag_quality
 
     orders = distinct_orders(jobs._ledger(spark, sf0001))
-    clean_path, rejected_path = jobs.write_quality_split(tag_quality(orders), str(tmp_path))
-    clean = spark.read.parquet(clean_path)
-    rejected = spark.read.parquet(rejected_path)
+    jobs.write_quality_split(tag_quality(orders), str(tmp_path / "q"))
+    clean, rejected = jobs.read_quality_split(spark, str(tmp_path / "q"))
+    assert "broken_rules" not in clean.columns
     assert clean.count() + rejected.count() == orders.count()
     assert rejected.where("size(broken_rules) = 0").count() == 0
 
