@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.messages import (
     field_kind,
@@ -190,3 +191,92 @@ def time_fields(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ).withColumn("time", parse_event_time(F.col("raw_time")))
     out = rows_where(fields, F.col("_is_object"))
     return out.select(*keep, "raw_time", "time", "has_datetime")
+
+
+def decode_json(
+    messages: DataFrame, schema: T.StructType | str | None = None, column: str = "value"
+) -> DataFrame:
+    """JSON object messages as typed columns, under ``schema`` or an inferred one.
+
+    With a schema, each field is read by name under its type and anything
+    unreadable is null. Without one (batch only) the schema is inferred
+    from all messages, with the columns in name order, and fields that are
+    not declared anywhere survive.
+    """
+    if schema is None:
+        spark = messages.sparkSession
+        texts = messages.select(F.col(column).cast("string")).rdd.map(lambda r: r[0])
+        return spark.read.json(texts.filter(lambda t: t is not None))
+    return messages.select(F.from_json(F.col(column), schema).alias("_m")).select("_m.*")
+
+
+def normalize_event_time(df: DataFrame, column: str = "time") -> DataFrame:
+    """Parse an event-time text column to a UTC timestamp and drop a stray ``datetime`` column.
+
+    Layouts, strictly and in order: ``yyyy-MM-dd HH:mm:ss``, then
+    ``yyyy-MM-dd`` at midnight; anything else becomes null.
+    """
+    parsed = df.withColumn(column, parse_event_time(F.col(column).cast("string")))
+    return parsed.drop("datetime") if "datetime" in parsed.columns else parsed
+
+
+def verify_schema(
+    messages: DataFrame, expected: dict[str, str], column: str = "payload"
+) -> DataFrame:
+    """Per expected field: payloads lacking it, holding JSON null, holding the wrong kind.
+
+    ``expected`` maps field names to kinds (integer, number, boolean,
+    string). Other top-level names seen get a row counting the payloads that
+    carry them; a row with a null field counts payloads that are null or
+    not JSON objects. One aggregation covers the expected fields, one the
+    other names.
+    """
+    kinds = object_kinds(parse_payload(column))
+    parsed = messages.select(kinds.alias("_k"))
+    obj = F.col("_k").isNotNull()
+    counts = [F.count_if(~obj).alias("_not_object")]
+    for name, kind_name in expected.items():
+        kind = F.col("_k")[name]
+        counts += [
+            F.count_if(obj & kind.isNull()).alias(f"{name}__missing"),
+            F.count_if(obj & (kind == "null")).alias(f"{name}__nulls"),
+            F.count_if(obj & wrong_kind(kind, kind_name)).alias(f"{name}__wrong"),
+        ]
+    zero = F.lit(0).cast("bigint")
+    rows = [
+        F.struct(
+            F.lit(None).cast("string").alias("field"),
+            F.lit(None).cast("boolean").alias("expected"),
+            F.col("_not_object").alias("missing"),
+            zero.alias("nulls"),
+            zero.alias("wrong_type"),
+            zero.alias("unexpected"),
+        )
+    ]
+    for name in expected:
+        rows.append(
+            F.struct(
+                F.lit(name).alias("field"),
+                F.lit(True).alias("expected"),
+                F.col(f"{name}__missing").alias("missing"),
+                F.col(f"{name}__nulls").alias("nulls"),
+                F.col(f"{name}__wrong").alias("wrong_type"),
+                zero.alias("unexpected"),
+            )
+        )
+    known = parsed.agg(*counts).select(F.inline(F.array(*rows)))
+    others = (
+        messages.select(F.explode(kinds).alias("field", "kind"))
+        .where(~F.col("field").isin(*expected))
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("unexpected"))
+        .select(
+            "field",
+            F.lit(False).alias("expected"),
+            zero.alias("missing"),
+            zero.alias("nulls"),
+            zero.alias("wrong_type"),
+            "unexpected",
+        )
+    )
+    return known.unionByName(others)

@@ -171,3 +171,40 @@ def truncate_price(price: Column) -> Column:
 def payment_txn_id(order_id: Column, day: Column) -> Column:
     """Order id text followed by the epoch day of the sale date."""
     return F.concat(order_id.cast("string"), F.unix_date(day).cast("string"))
+
+
+# The sixteen fields of a sale record, in wire order.
+SALE_RECORD_FIELDS = [
+    "order_id",
+    "customer_id",
+    "customer_name",
+    "product_id",
+    "product_name",
+    "product_category",
+    "payment_type",
+    "qty",
+    "price",
+    "time",
+    "country",
+    "city",
+    "ecommerce_website_name",
+    "payment_txn_id",
+    "payment_txn_success",
+    "failure_reason",
+]
+
+
+def to_sales_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sixteen sale fields in wire order: price cut to two decimals, transaction id derived.
+
+    ``df`` carries every field but ``payment_txn_id``, with ``time`` the
+    sale date; ``keep`` columns (such as ``rule_id``) follow ``order_id``.
+    """
+    derived = df.withColumns(
+        {
+            "price": truncate_price(F.col("price")),
+            "payment_txn_id": payment_txn_id(F.col("order_id"), F.col("time")),
+        }
+    )
+    fields = SALE_RECORD_FIELDS[:1] + list(keep) + SALE_RECORD_FIELDS[1:]
+    return derived.select(*fields)

@@ -43,3 +43,16 @@ def split_by_quality(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = tagged.where(F.size("broken_rules") == 0).drop("broken_rules")
     rejected = tagged.where(F.size("broken_rules") > 0)
     return clean, rejected
+
+
+def check_quality(
+    sales: DataFrame, tests: list[tuple[str, Column]] | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean rows, rejected rows with their rule list, and per rule the rows breaking it.
+
+    A test whose result is null counts as broken.
+    """
+    tests = tests if tests is not None else ledger_rule_tests()
+    clean, rejected = split_by_quality(tag_quality(sales, tests))
+    counts = rule_counts(sales, tests).select("rule", "broken", "orders")
+    return clean, rejected, counts

@@ -43,6 +43,14 @@ def match_any_column(df: DataFrame, value: str, columns: Sequence[str] | None =
     return out
 
 
+def select_matching(
+    df: DataFrame, value: str, columns: Sequence[str] | None = None, invert: bool = False
+) -> DataFrame:
+    """Rows with a whole cell equal to ``value``, or with ``invert`` all the other rows."""
+    matches = match_any_column(df, value, columns)
+    return df.where(~matches if invert else matches)
+
+
 def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``ix``: the row's 0-based rank by ``order`` inside its ``within`` group.
 

@@ -18,9 +18,9 @@ from shopstream.operators.codec import (
     earliest_copy,
     field_kinds_long,
     judge_messages,
-    parse_messages,
     rows_where,
     time_fields,
+    verify_schema,
 )
 from shopstream.schema import MESSAGE_POSITION, SALE_COLUMNS, wire_kind
 from shopstream.sources.tables import read_table
@@ -90,62 +90,9 @@ def infer_message_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_message_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per expected field: payloads lacking it, holding null, of the wrong type; other names seen.
-
-    The expected fields are counted in one aggregation over the records; the
-    unexpected names come from one aggregation over exploded object keys.
-    """
-    messages = messages_table(spark, tables_dir)
-    parsed = parse_messages(messages)
-    obj = F.col("is_object")
-    counts = [F.count_if(~obj).alias("_not_object")]
-    for name in SALE_COLUMNS:
-        kind = F.col(f"kind_{name}")
-        expected = wire_kind(name)
-        fits = kind == expected if expected != "number" else kind.isin("integer", "number")
-        counts += [
-            F.count_if(obj & kind.isNull()).alias(f"{name}__missing"),
-            F.count_if(obj & (kind == "null")).alias(f"{name}__nulls"),
-            F.count_if(obj & kind.isNotNull() & (kind != "null") & ~fits).alias(f"{name}__wrong"),
-        ]
-    totals = parsed.agg(*counts)
-    rows = [
-        F.struct(
-            F.lit(None).cast("string").alias("field"),
-            F.lit(None).cast("boolean").alias("expected"),
-            F.col("_not_object").alias("missing"),
-            F.lit(0).cast("bigint").alias("nulls"),
-            F.lit(0).cast("bigint").alias("wrong_type"),
-            F.lit(0).cast("bigint").alias("unexpected"),
-        )
-    ]
-    for name in SALE_COLUMNS:
-        rows.append(
-            F.struct(
-                F.lit(name).alias("field"),
-                F.lit(True).alias("expected"),
-                F.col(f"{name}__missing").alias("missing"),
-                F.col(f"{name}__nulls").alias("nulls"),
-                F.col(f"{name}__wrong").alias("wrong_type"),
-                F.lit(0).cast("bigint").alias("unexpected"),
-            )
-        )
-    known = totals.select(F.inline(F.array(*rows)))
-    others = (
-        field_kinds_long(messages)
-        .where(~F.col("field").isin(*SALE_COLUMNS))
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("unexpected"))
-        .select(
-            "field",
-            F.lit(False).alias("expected"),
-            F.lit(0).cast("bigint").alias("missing"),
-            F.lit(0).cast("bigint").alias("nulls"),
-            F.lit(0).cast("bigint").alias("wrong_type"),
-            "unexpected",
-        )
-    )
-    return known.unionByName(others)
+    """Per sale field: payloads lacking it, holding null, of the wrong type; other names seen."""
+    expected = {name: wire_kind(name) for name in SALE_COLUMNS}
+    return verify_schema(messages_table(spark, tables_dir), expected)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

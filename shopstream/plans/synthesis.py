@@ -23,12 +23,12 @@ from shopstream.operators.generation import (
     banded_int,
     inject_faults,
     order_spine,
-    payment_txn_id,
     settle_payments,
+    to_sales_records,
 )
 from shopstream.operators.rules import apply_trend_rules, usable_rules, validate_rules
 from shopstream.operators.sampling import eligible_join
-from shopstream.schema import CUSTOMER_SCHEMA, PRICE_TYPE, PRODUCT_SCHEMA
+from shopstream.schema import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
 from shopstream.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -108,13 +108,7 @@ def synthesize(
     facts = eligible_join(
         facts, catalogue, "product_category", "ecommerce_website_name", key=key, seed=seed
     )
-    facts = facts.withColumns(
-        {
-            "payment_txn_id": payment_txn_id(F.col("order_id"), F.col("time")),
-            "price": F.col("price").cast(PRICE_TYPE),
-        }
-    )
-    records = facts.select(*SYNTH_COLUMNS)
+    records = to_sales_records(facts, keep=["rule_id"])
     return inject_faults(
         records, faults, key=key, seed=seed, fault_column="fault" if keep_fault else None
     )
