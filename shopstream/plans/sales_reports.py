@@ -6,9 +6,10 @@ table and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.calendar import month_start, utc_date
 from shopstream.operators.measures import (
     distinct_orders,
     line_value,
@@ -87,3 +88,45 @@ def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def weekly_sales_by_website(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales measures per ISO week (starting Monday) and website."""
     return sales_timeseries(ledger(spark, tables_dir), "week", ["ecommerce_website_name"])
+
+
+def sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales measures per (country, city) as stored; a missing city is its own group."""
+    return sales_breakdown(ledger(spark, tables_dir), ["country", "city"])
+
+
+def monthly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month: each payment type's orders and its share of the month's orders.
+
+    The month totals come from a window over the per-(month, type) counts,
+    a handful of rows per month.
+    """
+    orders = distinct_orders(ledger(spark, tables_dir)).where(F.col("time").isNotNull())
+    counted = orders.groupBy(
+        month_start(utc_date(F.col("time"))).alias("month"), "payment_type"
+    ).agg(F.count(F.lit(1)).alias("orders"))
+    per_month = Window.partitionBy("month")
+    return counted.select(
+        "month",
+        "payment_type",
+        "orders",
+        (F.col("orders") / F.sum("orders").over(per_month)).cast("double").alias("share"),
+    )
+
+
+def website_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product category: each website's orders and share, null website as its own group.
+
+    Shows whether sales of a category spread evenly over the sites that
+    sell it, as website assignment intends.
+    """
+    counted = distinct_orders(ledger(spark, tables_dir)).groupBy(
+        "product_category", "ecommerce_website_name"
+    ).agg(F.count(F.lit(1)).alias("orders"))
+    per_category = Window.partitionBy("product_category")
+    return counted.select(
+        "product_category",
+        "ecommerce_website_name",
+        "orders",
+        (F.col("orders") / F.sum("orders").over(per_category)).cast("double").alias("share"),
+    )

@@ -17,6 +17,9 @@ REPORTS = [
     "daily_sales_series",
     "monthly_sales_by_category",
     "weekly_sales_by_website",
+    "sales_by_city",
+    "monthly_payment_mix",
+    "website_share_by_category",
 ]
 
 
