@@ -20,9 +20,22 @@ from shopstream.functions.calendar import iso_week_start, month_start, utc_date
 from shopstream.schema import AMOUNT_TYPE
 
 
-def distinct_orders(sales: DataFrame) -> DataFrame:
-    """One row per order of a sales table whose repeated rows are copies."""
-    return sales.dropDuplicates(["order_id"])
+# Columns the order measures read.
+MEASURE_INPUTS = ["qty", "price", "payment_txn_success"]
+
+
+def distinct_orders(sales: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per order of a sales table whose repeated rows are copies.
+
+    ``columns`` names what the caller reads (``order_id`` is always kept);
+    the distinct rows over just those columns are one row per order. It
+    plans as a hash aggregation that drops copies map-side, before the
+    shuffle, and lets the scan read only those columns.
+    """
+    if columns is None:
+        return sales.distinct()
+    keep = ["order_id", *[c for c in dict.fromkeys(columns) if c != "order_id"]]
+    return sales.select(*keep).distinct()
 
 
 def line_value() -> Column:
@@ -50,7 +63,7 @@ def order_measures() -> list[Column]:
 
 def sales_breakdown(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sales measures per group of ``by`` columns; no columns give the run total."""
-    orders = distinct_orders(sales)
+    orders = distinct_orders(sales, [*by, *MEASURE_INPUTS])
     if not by:
         return orders.agg(*order_measures())
     return orders.groupBy(*by).agg(*order_measures())
@@ -72,5 +85,5 @@ def sales_timeseries(sales: DataFrame, grain: str = "day", by: Sequence[str] = (
     if grain not in _GRAINS:
         raise ValueError(f"grain must be one of {sorted(_GRAINS)}, not {grain!r}")
     label, period = _GRAINS[grain]
-    orders = distinct_orders(sales).where(F.col("time").isNotNull())
+    orders = distinct_orders(sales, ["time", *by, *MEASURE_INPUTS]).where(F.col("time").isNotNull())
     return orders.groupBy(period(F.col("time")).alias(label), *by).agg(*order_measures())

@@ -22,17 +22,13 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_orders(read_table(spark, tables_dir, "sale_ledger"))
+def _orders(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC day: estimated distinct customers and the exact number of orders.
-
-    Repeated rows cannot change a distinct count, so the customer estimate
-    reads the rows as stored; the order count uses one row per order.
-    """
-    orders = _orders(spark, tables_dir).where(F.col("time").isNotNull())
+    """Per UTC day: estimated distinct customers and the exact number of orders."""
+    orders = _orders(spark, tables_dir, "time", "customer_id").where(F.col("time").isNotNull())
     return orders.groupBy(utc_date(F.col("time")).alias("day")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers"),
         F.count(F.lit(1)).alias("orders"),
@@ -41,7 +37,7 @@ def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_qty_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: order count and the estimated median, 90th and 99th percentile of quantity."""
-    orders = _orders(spark, tables_dir).where(F.col("qty").isNotNull())
+    orders = _orders(spark, tables_dir, "product_category", "qty").where(F.col("qty").isNotNull())
     q = F.percentile_approx("qty", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return orders.groupBy("product_category").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "product_category",
@@ -54,7 +50,7 @@ def approx_qty_quantiles_by_category(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_basket_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: order count and the estimated median and 95th percentile of qty times price."""
-    orders = _orders(spark, tables_dir).withColumn(
+    orders = _orders(spark, tables_dir, "country", "qty", "price").withColumn(
         "value", (F.col("qty") * F.col("price")).cast("double")
     ).where(F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -73,7 +69,7 @@ def approx_heavy_hitter_products(
     carries one row per product per task. The counts reported are exact,
     which meets any error bound an estimate would have to.
     """
-    counted = _orders(spark, tables_dir).rollup("product_id").agg(
+    counted = _orders(spark, tables_dir, "product_id").rollup("product_id").agg(
         F.count(F.lit(1)).alias("orders_est"), F.grouping("product_id").alias("_total")
     )
     everything = Window.partitionBy()

@@ -141,7 +141,8 @@ def plant_trend_rules(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
 
 def inject_sale_faults(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Plant at most one known bad value per order of the clean loaded sales."""
-    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"))
+    rule_inputs = ["payment_type", "qty", "product_name", "time", "payment_txn_success", "failure_reason"]
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), rule_inputs)
     clean, _ = split_by_quality(tag_quality(orders, ledger_rule_tests()))
     faulted = generation.inject_faults(clean, key="order_id", seed=seed)
     return faulted.select("order_id", "payment_type", "qty", "product_name", "fault")
@@ -149,9 +150,7 @@ def inject_sale_faults(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
 
 def assign_websites(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per order: one website evenly among the sites selling its category, else null."""
-    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger")).select(
-        "order_id", "product_category"
-    )
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), ["product_category"])
     catalogue = read_table(spark, tables_dir, "site_catalogue")
     return eligible_join(
         orders, catalogue, "product_category", "ecommerce_website_name", key="order_id", seed=seed
@@ -162,5 +161,5 @@ def stratified_sample_by_country(
     spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each order kept with chance ``fraction``, the same in every country; all columns kept."""
-    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger")).select(*SALE_COLUMNS)
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), SALE_COLUMNS)
     return keep_fraction(orders, fraction, key="order_id", seed=seed)

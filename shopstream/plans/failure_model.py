@@ -57,7 +57,8 @@ def payment_failure_model(
     spark: SparkSession, tables_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Train on orders whose id is not a multiple of 5, save the model, score the others."""
-    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"))
+    columns = [*CATEGORICAL, "qty", "payment_txn_success"]
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
     held_out = F.col("order_id") % 5 == 0
     model = failure_pipeline().fit(features(orders.where(~held_out)))
     model_path = model_path or scratch_path(spark, "failure-model")

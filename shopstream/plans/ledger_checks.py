@@ -60,7 +60,8 @@ def check_sale_quality(
     rule lists of the written rows.
     """
     out_dir = out_dir or scratch_path(spark, "quality")
-    write_quality_split(tag_quality(distinct_orders(_ledger(spark, tables_dir))), out_dir)
+    orders = distinct_orders(_ledger(spark, tables_dir), SALE_COLUMNS)
+    write_quality_split(tag_quality(orders), out_dir)
     names = [name for name, _ in ledger_rule_tests()]
     written = spark.read.parquet(out_dir).select("broken_rules")
     counted = written.agg(
@@ -120,9 +121,7 @@ def unknown_dimension_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     The missing ids are few, so they are broadcast after a count and the
     orders are not shuffled for the join.
     """
-    orders = distinct_orders(_ledger(spark, tables_dir)).select(
-        "order_id", "customer_id", "product_id"
-    )
+    orders = distinct_orders(_ledger(spark, tables_dir), ["customer_id", "product_id"])
     customers = read_table(spark, tables_dir, "customer_master")
     products = read_table(spark, tables_dir, "product_master")
     missing_c = broadcast_if_small(_missing_ids(orders, customers, "customer_id", "missing_customer"))
@@ -139,7 +138,7 @@ def unknown_dimension_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose unit price differs from the product's list price."""
-    orders = distinct_orders(_ledger(spark, tables_dir)).select("order_id", "product_id", "price")
+    orders = distinct_orders(_ledger(spark, tables_dir), ["product_id", "price"])
     products = read_table(spark, tables_dir, "product_master").select(
         "product_id", F.col("price").alias("list_price")
     )
@@ -167,8 +166,8 @@ def selling_sites(catalogue: DataFrame) -> DataFrame:
 
 def website_category_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with a website that does not sell their category, or none though one does."""
-    orders = distinct_orders(_ledger(spark, tables_dir)).select(
-        "order_id", "product_category", "ecommerce_website_name"
+    orders = distinct_orders(
+        _ledger(spark, tables_dir), ["product_category", "ecommerce_website_name"]
     )
     sells = selling_sites(read_table(spark, tables_dir, "site_catalogue"))
     pairs = sells.select(
@@ -199,7 +198,7 @@ def expected_txn_id(order_id: str = "order_id", time: str = "time"):
 
 def payment_txn_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose transaction id is not order id plus epoch day, or is shared with another order."""
-    orders = distinct_orders(_ledger(spark, tables_dir)).select(
+    orders = distinct_orders(_ledger(spark, tables_dir), ["payment_txn_id", "time"]).select(
         "order_id", "payment_txn_id", expected_txn_id().alias("expected")
     )
     sharing = F.count(F.lit(1)).over(Window.partitionBy("payment_txn_id"))
@@ -216,7 +215,7 @@ def hot_customer_report(
     spark: SparkSession, tables_dir: str, min_share: float = 0.01
 ) -> DataFrame:
     """Customers holding at least ``min_share`` of all orders, with their name."""
-    orders = distinct_orders(_ledger(spark, tables_dir)).select("order_id", "customer_id")
+    orders = distinct_orders(_ledger(spark, tables_dir), ["customer_id"])
     n = total_orders(orders)
     per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     hot = per_customer.where(F.col("orders") >= F.lit(min_share * n))
@@ -234,7 +233,8 @@ def hot_customer_report(
 
 def junk_values_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and quality rule: orders breaking it, all orders that day, and the share."""
-    orders = distinct_orders(_ledger(spark, tables_dir)).where(F.col("time").isNotNull())
+    rule_inputs = ["payment_type", "qty", "product_name", "time", "payment_txn_success", "failure_reason"]
+    orders = distinct_orders(_ledger(spark, tables_dir), rule_inputs).where(F.col("time").isNotNull())
     tests = [(name, broken) for name, broken in ledger_rule_tests() if name != "null_time"]
     counted = rule_counts(
         orders.withColumn("day", utc_date(F.col("time"))), tests, by=["day"]

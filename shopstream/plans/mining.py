@@ -15,7 +15,8 @@ MIN_SHARE = 0.005
 
 
 def _items(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int, int]:
-    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"))
+    columns = ["country", "product_category", "payment_type", "ecommerce_website_name", "payment_txn_success"]
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
     attributes = {
         "country": F.col("country"),
         "product_category": F.col("product_category"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import month_start, utc_date
 from shopstream.operators.measures import (
+    MEASURE_INPUTS,
     distinct_orders,
     line_value,
     order_measures,
@@ -54,7 +55,7 @@ def sales_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_failure_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, units, value of all outcomes, failed and share of orders per failure reason."""
-    orders = distinct_orders(ledger(spark, tables_dir))
+    orders = distinct_orders(ledger(spark, tables_dir), ["failure_reason", *MEASURE_INPUTS])
     n = total_orders(orders)
     return orders.groupBy("failure_reason").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -67,7 +68,7 @@ def sales_by_failure_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer id: the sales measures and the first and last sale time."""
-    orders = distinct_orders(ledger(spark, tables_dir))
+    orders = distinct_orders(ledger(spark, tables_dir), ["customer_id", "time", *MEASURE_INPUTS])
     return orders.groupBy("customer_id").agg(
         *order_measures(),
         F.min("time").alias("first_time"),
@@ -101,7 +102,9 @@ def monthly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     The month totals come from a window over the per-(month, type) counts,
     a handful of rows per month.
     """
-    orders = distinct_orders(ledger(spark, tables_dir)).where(F.col("time").isNotNull())
+    orders = distinct_orders(ledger(spark, tables_dir), ["time", "payment_type"]).where(
+        F.col("time").isNotNull()
+    )
     counted = orders.groupBy(
         month_start(utc_date(F.col("time"))).alias("month"), "payment_type"
     ).agg(F.count(F.lit(1)).alias("orders"))
@@ -120,7 +123,9 @@ def website_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     Shows whether sales of a category spread evenly over the sites that
     sell it, as website assignment intends.
     """
-    counted = distinct_orders(ledger(spark, tables_dir)).groupBy(
+    counted = distinct_orders(
+        ledger(spark, tables_dir), ["product_category", "ecommerce_website_name"]
+    ).groupBy(
         "product_category", "ecommerce_website_name"
     ).agg(F.count(F.lit(1)).alias("orders"))
     per_category = Window.partitionBy("product_category")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import month_start, utc_date
-from shopstream.operators.measures import distinct_orders, passed_value
+from shopstream.operators.measures import MEASURE_INPUTS, distinct_orders, passed_value
 from shopstream.operators.trends import (
     all_ordered_pairs,
     locate_trends,
@@ -20,13 +20,14 @@ from shopstream.sources.tables import read_table
 TREND_ATTRIBUTES = ["country", "product_category", "payment_type", "outcome"]
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_orders(read_table(spark, tables_dir, "sale_ledger"))
+def _orders(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
 
 
 def locate_trends_country_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each country, the three categories it buys most above its share, by lift."""
-    found = locate_trends(_orders(spark, tables_dir), [("country", "product_category")])
+    orders = _orders(spark, tables_dir, "country", "product_category")
+    found = locate_trends(orders, [("country", "product_category")])
     return found.select(
         F.col("setter_value").alias("country"),
         F.col("effect_value").alias("product_category"),
@@ -41,7 +42,9 @@ def locate_trends_country_category(spark: SparkSession, tables_dir: str) -> Data
 
 def locate_trends_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top three effect values by lift for every value of every ordered attribute pair."""
-    orders = _orders(spark, tables_dir).select(
+    orders = _orders(
+        spark, tables_dir, "country", "product_category", "payment_type", "payment_txn_success"
+    ).select(
         "country",
         "product_category",
         "payment_type",
@@ -56,7 +59,9 @@ def payment_failure_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     The overall share comes from a sum over the per-type rows, one per
     payment type, not over the orders.
     """
-    per_type = _orders(spark, tables_dir).groupBy("payment_type").agg(
+    per_type = _orders(spark, tables_dir, "payment_type", "payment_txn_success").groupBy(
+        "payment_type"
+    ).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(~F.col("payment_txn_success")).alias("failed"),
     )
@@ -74,7 +79,9 @@ def payment_failure_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each country's orders split across payment types."""
-    pairs = _orders(spark, tables_dir).groupBy("country", "payment_type").agg(
+    pairs = _orders(spark, tables_dir, "country", "payment_type").groupBy(
+        "country", "payment_type"
+    ).agg(
         F.count(F.lit(1)).alias("orders")
     )
     per_country = Window.partitionBy("country")
@@ -88,7 +95,8 @@ def country_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str, top_k: int = 5) -> DataFrame:
     """The products with the highest revenue in each category, ties by product id."""
-    per_product = _orders(spark, tables_dir).groupBy("product_category", "product_id").agg(
+    columns = ["product_category", "product_id", *MEASURE_INPUTS]
+    per_product = _orders(spark, tables_dir, *columns).groupBy("product_category", "product_id").agg(
         F.coalesce(F.sum(passed_value()), F.lit(0)).cast(AMOUNT_TYPE).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
     )
@@ -105,7 +113,7 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str, top_k: int = 5
 def monthly_lift_drift(spark: SparkSession, tables_dir: str, min_support: int = 5) -> DataFrame:
     """Monthly lift of each country and category pair against its lift over the whole period."""
     orders = (
-        _orders(spark, tables_dir)
+        _orders(spark, tables_dir, "time", "country", "product_category")
         .where(
             F.col("time").isNotNull()
             & F.col("country").isNotNull()
@@ -136,7 +144,7 @@ def daily_revenue_trend_fit(
 ) -> DataFrame:
     """Least-squares line through each category's daily revenue; x counts days from ``origin``."""
     daily = (
-        _orders(spark, tables_dir)
+        _orders(spark, tables_dir, "product_category", "time", *MEASURE_INPUTS)
         .where(F.col("time").isNotNull())
         .groupBy("product_category", utc_date(F.col("time")).alias("day"))
         .agg(F.coalesce(F.sum(passed_value()), F.lit(0)).cast("double").alias("y"))
