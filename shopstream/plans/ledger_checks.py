@@ -24,6 +24,7 @@ from shopstream.operators.quality import rule_counts, split_by_quality, tag_qual
 from shopstream.operators.shares import total_orders
 from shopstream.schema import SALE_COLUMNS
 from shopstream.session import scratch_path
+from shopstream.sources.serving import replace_table
 from shopstream.sources.tables import read_table
 
 
@@ -76,14 +77,14 @@ def check_sale_quality(
     )
 
 
-def dedupe_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Keep exactly one row per order and write the repaired table.
+def one_row_per_order(sales: DataFrame) -> DataFrame:
+    """One row per order; fails if two rows of an order differ in any column.
 
-    Rows sharing an ``order_id`` must be copies; the least and greatest whole
-    row of each order are compared and the job fails if they differ.
+    The least and greatest whole row of each order are compared in one
+    aggregation on the order id.
     """
     row = F.struct(*[F.col(c) for c in SALE_COLUMNS])
-    per_order = _ledger(spark, tables_dir).groupBy("order_id").agg(
+    per_order = sales.groupBy("order_id").agg(
         F.min(row).alias("lo"), F.max(row).alias("hi")
     )
     checked = per_order.select(
@@ -98,11 +99,26 @@ def dedupe_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = N
         )
         .alias("r")
     ).select("r.*")
+    return checked
+
+
+def dedupe_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Keep exactly one row per order and write the repaired table; fail if copies differ."""
     out_path = out_path or scratch_path(spark, "repaired_ledger")
-    checked.write.mode("overwrite").parquet(out_path)
+    one_row_per_order(_ledger(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
+def repair_ledger_table(spark: SparkSession, table: str, base_path: str) -> DataFrame:
+    """Replace a catalog sales table with its repaired version, one row per order.
+
+    The repaired rows are written as a new version before the table is
+    repointed, so the table is never left half written.
+    """
+    replace_table(one_row_per_order(spark.table(table)), table, base_path)
+    return spark.table(table)
+
+
 def _missing_ids(ids: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """The distinct ``key`` values of ``ids`` that ``dimension`` lacks, flagged."""
     return (

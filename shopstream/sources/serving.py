@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -41,3 +43,18 @@ def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str, base_path: str) -> str:
+    """Replace a catalog table's rows with ``df``, safely even when ``df`` reads that table.
+
+    The new rows are written to a fresh version folder under ``base_path``
+    first; only after that write succeeds is the table pointed at it, so a
+    failed job leaves the old version in place. Returns the new folder.
+    """
+    spark = df.sparkSession
+    version = f"{base_path.rstrip('/')}/version={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=version, source="parquet")
+    return version

@@ -51,3 +51,14 @@ def test_dedupe_fails_when_copies_differ(spark, tmp_path):
     spark.createDataFrame(rows, SALE_SCHEMA).write.parquet(str(folder / "sale_ledger.parquet"))
     with pytest.raises(Exception, match="differing rows"):
         jobs.dedupe_ledger(spark, str(folder), str(tmp_path / "out")).collect()
+
+
+def test_repair_replaces_a_catalog_table_in_place(spark, sf0001, tmp_path):
+    from shopstream.sources.serving import append_table
+
+    ledger = jobs._ledger(spark, sf0001)
+    append_table(ledger, "ledger_to_repair", str(tmp_path / "first"))
+    assert spark.table("ledger_to_repair").count() == ledger.count()
+    repaired = jobs.repair_ledger_table(spark, "ledger_to_repair", str(tmp_path / "versions"))
+    assert repaired.count() == ledger.select("order_id").distinct().count()
+    assert sorted(repaired.collect()) == sorted(ledger.distinct().collect())
