@@ -26,6 +26,9 @@ DEFAULT_FAULTS = [("payment_type", 2), ("qty", 2), ("product_name", 1)]
 
 DEFAULT_FAIL_PERCENT = 6
 
+# Orders per spine partition; keeps each synthesis task a bounded size.
+ORDERS_PER_PARTITION = 2_000_000
+
 
 def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
@@ -37,7 +40,9 @@ def order_spine(
     """One row per order: ``order_id`` from 0 and its sale date ``time``.
 
     Dates run over ``[start, end)``, each with ``ceil(min_rows / days)``
-    orders, numbered day by day.
+    orders, numbered day by day. The ids are generated on the executors in
+    at least one partition per core and at most ``ORDERS_PER_PARTITION``
+    orders per partition.
     """
     first, last = _as_date(start), _as_date(end)
     days = (last - first).days
@@ -46,7 +51,9 @@ def order_spine(
     if min_rows < 0:
         raise ValueError("min_rows must not be negative")
     per_day = max(1, math.ceil(min_rows / days))
-    ids = spark.range(days * per_day).withColumnRenamed("id", "order_id")
+    total = days * per_day
+    slices = max(spark.sparkContext.defaultParallelism, math.ceil(total / ORDERS_PER_PARTITION))
+    ids = spark.range(0, total, 1, slices).withColumnRenamed("id", "order_id")
     day = F.date_add(F.lit(first), (F.col("order_id") / F.lit(per_day)).cast("int"))
     return ids.withColumn("time", day)
 

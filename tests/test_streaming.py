@@ -51,3 +51,30 @@ def test_merge_again_inserts_nothing(spark, sf0001, tmp_path):
     assert stream_jobs.count_new_orders(merged, orders) == 0
     again = stream_jobs.merge_into_ledger(merged, orders)
     assert again.count() == merged.count()
+
+
+def test_files_of_101_101_48_messages_arrive_in_three_batches(spark, tmp_path):
+    import time
+
+    from shopstream.sources.messages import read_messages, topic_folder
+    from shopstream.streaming.ingest import epoch_folder_sink
+    from shopstream.streaming.ingest import micro_batch_load as start_micro_batch_load
+
+    root = str(tmp_path / "bus")
+    start = 0
+    for size in (101, 101, 48):
+        rows = [(f'{{"order_id":{i}}}',) for i in range(start, start + size)]
+        spark.createDataFrame(rows, "value string").coalesce(1).write.mode("append").text(
+            topic_folder(root, "orders")
+        )
+        start += size
+        time.sleep(1)
+    stream = read_messages(spark, ["orders"], root=root, maxFilesPerTrigger="1")
+    sink = str(tmp_path / "sink")
+    query = start_micro_batch_load(stream, epoch_folder_sink(sink), str(tmp_path / "ck"))
+    query.awaitTermination()
+    sizes = sorted(
+        (r["batch_no"], r["count"]) for r in spark.read.parquet(sink).groupBy("batch_no").count().collect()
+    )
+    assert [n for _, n in sizes] == [101, 101, 48]
+    assert spark.read.parquet(sink).count() == 250

@@ -168,3 +168,20 @@ def test_synthesis_is_reproducible_and_planted(spark, sf0001):
     for r in recovered:
         assert r["setter_share"] == 1.0
         assert within(round(r["effect_share"] * r["orders"]), r["orders"], r["percent"] / 100)
+
+
+def test_outcome_can_be_a_setter(spark, sf0001):
+    from shopstream.operators.rules import apply_trend_rules, usable_rules
+
+    customers = synthesis.customers_table(spark, sf0001)
+    products = synthesis.products_table(spark, sf0001)
+    rules = spark.createDataFrame(
+        [(0, "outcome", "fail", "payment", "upi", 50), (1, "payment", "upi", "payment", "eWallet", 10)],
+        "rule_id int, setter string, setter_value string, effect string, effect_value string, percent int",
+    )
+    valid, rejected = usable_rules(rules, customers, products)
+    assert [r.rule_id for r in valid] == [0] and rejected == [(1, "same_attribute")]
+    keys = order_spine(spark, "2020-01-01", "2020-02-01", 4000).select("order_id")
+    rows = apply_trend_rules(keys, customers, products, valid, key="order_id", seed=5).collect()
+    assert all(r["outcome"] == "fail" for r in rows)
+    assert within(sum(r["payment_type"] == "upi" for r in rows), len(rows), 0.5)
