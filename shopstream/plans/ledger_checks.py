@@ -13,7 +13,7 @@ hot key (one customer can hold a tenth of all sales) across several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import epoch_day, utc_date
@@ -213,16 +213,26 @@ def expected_txn_id(order_id: str = "order_id", time: str = "time"):
 
 
 def payment_txn_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders whose transaction id is not order id plus epoch day, or is shared with another order."""
+    """Orders whose transaction id is not order id plus epoch day, or is shared with another order.
+
+    Shared ids come from a count per id that combines map-side, so even an
+    id shared by a large part of the orders costs one partial row per task;
+    the shared ids are few and are broadcast back after a size check.
+    """
     orders = distinct_orders(_ledger(spark, tables_dir), ["payment_txn_id", "time"]).select(
         "order_id", "payment_txn_id", expected_txn_id().alias("expected")
     )
-    sharing = F.count(F.lit(1)).over(Window.partitionBy("payment_txn_id"))
-    wrong = F.col("expected").isNotNull() & ~F.col("payment_txn_id").eqNullSafe(F.col("expected"))
-    problem = F.when(wrong, "wrong_id").when(
-        F.col("payment_txn_id").isNotNull() & (sharing > 1), "shared_id"
+    shared = (
+        orders.where(F.col("payment_txn_id").isNotNull())
+        .groupBy("payment_txn_id")
+        .agg(F.count(F.lit(1)).alias("_sharing"))
+        .where(F.col("_sharing") > 1)
+        .select("payment_txn_id", F.lit(True).alias("_shared"))
     )
-    return orders.select("order_id", "payment_txn_id", "expected", problem.alias("problem")).where(
+    flagged = orders.join(broadcast_if_small(shared), "payment_txn_id", "left")
+    wrong = F.col("expected").isNotNull() & ~F.col("payment_txn_id").eqNullSafe(F.col("expected"))
+    problem = F.when(wrong, "wrong_id").when(F.col("_shared").isNotNull(), "shared_id")
+    return flagged.select("order_id", "payment_txn_id", "expected", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
 

@@ -22,6 +22,7 @@ from shopstream.operators.codec import (
     time_fields,
     verify_schema,
 )
+from shopstream.operators.measures import distinct_orders
 from shopstream.schema import MESSAGE_POSITION, SALE_COLUMNS, wire_kind
 from shopstream.sources.tables import read_table
 
@@ -121,7 +122,8 @@ def _object_orders(messages: DataFrame) -> DataFrame:
             F.try_variant_get(v, "$.order_id", "bigint"),
         ).alias("order_id"),
     )
-    return rows_where(with_id, F.col("order_id").isNotNull()).dropDuplicates(POSITION)
+    # Records at the same bus position are copies: a distinct keeps one each.
+    return rows_where(with_id, F.col("order_id").isNotNull()).distinct()
 
 
 def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +146,8 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = (
         time_fields(messages_table(spark, tables_dir), keep=[*POSITION, "arrived_at"])
         .where(F.col("time").isNotNull())
-        .dropDuplicates(POSITION)
+        .select(*POSITION, "arrived_at", "time")
+        .distinct()
     )
     lag = F.datediff(utc_date(F.col("arrived_at")), utc_date(F.col("time")))
     return (
@@ -161,7 +164,7 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_message_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders both loaded and on the bus whose loaded row and valid message disagree."""
-    loaded = read_table(spark, tables_dir, "sale_ledger").dropDuplicates(["order_id"])
+    loaded = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), SALE_COLUMNS)
     bus = ingested_orders(spark, tables_dir)
     others = [c for c in SALE_COLUMNS if c != "order_id"]
     left = loaded.select("order_id", *[F.col(c).alias(f"l_{c}") for c in others])
