@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shopstream.schema import SALE_FIELDS, wire_kind
 
 # Strict event-time layouts: yyyy-MM-dd, optionally followed by HH:mm:ss.
 _TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
@@ -89,29 +87,6 @@ def wrong_kind(kind: Column, expected: str) -> Column:
     return kind.isNotNull() & (kind != "null") & ~kind_fits(kind, expected)
 
 
-def decode_field(v: Column, field: str, data_type: T.DataType) -> Column:
-    """A field read under its declared type; null if missing, JSON null or of the wrong kind."""
-    expected = wire_kind(field)
-    kind = field_kind(v, field)
-    return F.when(kind_fits(kind, expected), F.try_variant_get(v, f"$.{field}", data_type.simpleString()))
-
-
-def decoded_sale_columns(v: Column, time_as_text: bool = True) -> list[Column]:
-    """The sixteen sale fields decoded from a parsed payload, in wire order."""
-    cols = []
-    for name, data_type in SALE_FIELDS:
-        if name == "time" and time_as_text:
-            data_type = T.StringType()
-        cols.append(decode_field(v, name, data_type).alias(name))
-    return cols
-
-
-def any_wrong_kind(v: Column) -> Column:
-    """True when any known sale field holds a value of the wrong JSON kind."""
-    checks = [wrong_kind(field_kind(v, name), wire_kind(name)) for name, _ in SALE_FIELDS]
-    return F.coalesce(F.greatest(*[c.cast("int") for c in checks]) == 1, F.lit(False))
-
-
 def parse_event_time(raw: Column) -> Column:
     """Event time text as a UTC timestamp, by the first strict layout that fits.
 

@@ -26,20 +26,6 @@ from shopstream.functions.messages import (
 from shopstream.functions.quality import sale_rule_tests
 from shopstream.schema import SALE_COLUMNS, SALE_FIELDS, wire_kind
 
-# Rejection reasons in the order they are tested; a message gets the first.
-REJECT_REASONS = [
-    "null_payload",
-    "malformed",
-    "wrong_type",
-    "missing_order_id",
-    "bad_payment_type",
-    "bad_qty",
-    "junk_product_name",
-    "bad_time",
-    "reason_mismatch",
-]
-
-
 def encode_json(
     df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -112,7 +98,10 @@ def decode_messages(
 def judge_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, the decoded sale fields (time parsed) and ``reason``, the first failed test.
 
-    ``reason`` is null for a message the ingest accepts.
+    Tests in order: null_payload, malformed (not a JSON object), wrong_type
+    (a known field of the wrong JSON kind), missing_order_id, then the
+    quality rules bad_payment_type, bad_qty, junk_product_name, bad_time and
+    reason_mismatch. ``reason`` is null for a message the ingest accepts.
     """
     parsed = parse_messages(messages)
     wrong = F.greatest(
