@@ -185,3 +185,25 @@ def test_outcome_can_be_a_setter(spark, sf0001):
     rows = apply_trend_rules(keys, customers, products, valid, key="order_id", seed=5).collect()
     assert all(r["outcome"] == "fail" for r in rows)
     assert within(sum(r["payment_type"] == "upi" for r in rows), len(rows), 0.5)
+
+
+def test_default_synthesis_shares(spark, sf0001):
+    customers, products, catalogue, rules = synthesis._inputs(spark, sf0001)
+    rows = synthesis.synthesize(customers, products, catalogue, rules, seed=11, keep_fault=True).collect()
+    n = len(rows)
+    faults = Counter(r["fault"] for r in rows)
+    assert within(n - faults[None], n, 0.05)
+    assert within(faults["payment_type"], n, 0.02)
+    assert within(sum(not r["payment_txn_success"] for r in rows), n, 0.1025)
+    paid = [r for r in rows if r["fault"] != "payment_type"]
+    types = Counter(r["payment_type"] for r in paid)
+    assert within(types["eWallet"], len(paid), 0.4125)
+    assert within(types["credit card"], len(paid), 0.240625)
+    for other in ("debit card", "internet banking", "upi"):
+        assert within(types[other], len(paid), 0.115625)
+    ewallet = [r for r in paid if r["payment_type"] == "eWallet"]
+    assert within(sum(not r["payment_txn_success"] for r in ewallet), len(ewallet), 0.163)
+    assert all(r["failure_reason"] == "" for r in rows if r["payment_txn_success"])
+    assert all(
+        r["payment_txn_id"] == f"{r['order_id']}{(r['time'] - dt.date(1970, 1, 1)).days}" for r in rows
+    )
