@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.calendar import month_start, utc_date
+from shopstream.functions.calendar import iso_week_start, month_start, utc_date
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.measures import MEASURE_INPUTS, distinct_orders, passed_value
 from shopstream.operators.trends import (
     all_ordered_pairs,
@@ -13,8 +14,10 @@ from shopstream.operators.trends import (
     outcome_label,
     pair_lifts,
 )
+from shopstream.operators.rules import validate_rules
 from shopstream.schema import AMOUNT_TYPE
 from shopstream.sources.tables import read_table
+from shopstream.plans.synthesis import customers_table, products_table
 
 # Attributes of a sale that trend rules plant patterns in.
 TREND_ATTRIBUTES = ["country", "product_category", "payment_type", "outcome"]
@@ -155,3 +158,81 @@ def daily_revenue_trend_fit(
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
     )
+
+
+def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable trend rule and ISO week: how often its effect holds where its setter holds.
+
+    ``setter_orders`` counts the week's orders whose setter attribute has the
+    setter value, ``effect_orders`` those of them whose effect attribute also
+    has the effect value; ``share`` is their ratio and ``week_share`` the
+    effect value's share of all the week's orders, so ``lift`` above 1 means
+    the rule's pattern shows that week. Values match as exact text.
+
+    The orders are first counted per (week, country, category, payment type,
+    outcome): a cell table bounded by the attribute domains, not by the
+    number of orders. Each cell's attribute values are unpacked into
+    (attribute, value) rows and equi-joined to the rules on the setter and,
+    separately, on the effect; the rules are a broadcast after a size check.
+    """
+    orders = _orders(
+        spark, tables_dir, "time", "country", "product_category", "payment_type", "payment_txn_success"
+    ).where(F.col("time").isNotNull())
+    cells = orders.groupBy(
+        iso_week_start(utc_date(F.col("time"))).alias("week"),
+        "country",
+        "product_category",
+        "payment_type",
+        outcome_label(F.col("payment_txn_success")).alias("outcome"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    values = F.create_map(
+        F.lit("customer"),
+        F.col("country"),
+        F.lit("product"),
+        F.col("product_category"),
+        F.lit("payment"),
+        F.col("payment_type"),
+        F.lit("outcome"),
+        F.col("outcome"),
+    )
+    cells = cells.select("week", "n", values.alias("values"))
+    entries = cells.select("week", "n", "values", F.explode("values").alias("attribute", "value"))
+    rules = read_table(spark, tables_dir, "trend_rules")
+    usable = validate_rules(
+        rules, customers_table(spark, tables_dir), products_table(spark, tables_dir)
+    ).where("valid").select("rule_id")
+    chosen = broadcast_if_small(
+        rules.join(usable, "rule_id").select(
+            "rule_id", "setter", "setter_value", "effect", "effect_value"
+        )
+    )
+    on_setter = entries.join(
+        chosen,
+        (F.col("attribute") == F.col("setter")) & (F.col("value") == F.col("setter_value")),
+    ).groupBy("rule_id", "week").agg(
+        F.sum("n").alias("setter_orders"),
+        F.coalesce(
+            F.sum(F.when(F.col("values")[F.col("effect")] == F.col("effect_value"), F.col("n"))),
+            F.lit(0),
+        ).alias("effect_orders"),
+    )
+    on_effect = entries.join(
+        chosen,
+        (F.col("attribute") == F.col("effect")) & (F.col("value") == F.col("effect_value")),
+    ).groupBy("rule_id", "week").agg(F.sum("n").alias("week_effect_orders"))
+    week_orders = cells.groupBy("week").agg(F.sum("n").alias("week_orders"))
+    share = F.col("effect_orders") / F.col("setter_orders")
+    week_share = F.coalesce(F.col("week_effect_orders"), F.lit(0)) / F.col("week_orders")
+    return (
+        on_setter.join(on_effect, ["rule_id", "week"], "left")
+        .join(week_orders, "week")
+        .select(
+            F.col("rule_id").cast("int").alias("rule_id"),
+            "week",
+            F.col("setter_orders").cast("long").alias("setter_orders"),
+            F.col("effect_orders").cast("long").alias("effect_orders"),
+            share.cast("double").alias("share"),
+            week_share.cast("double").alias("week_share"),
+            F.try_divide(share, week_share).cast("double").alias("lift"),
+        )
+    )

@@ -14,6 +14,7 @@ REPORTS = [
     "top_products_by_revenue",
     "monthly_lift_drift",
     "daily_revenue_trend_fit",
+    "rule_drift_by_week",
 ]
 
 
@@ -22,7 +23,7 @@ def test_report_matches_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["locate_trends_all_pairs", "country_payment_mix"])
+@pytest.mark.parametrize("name", ["locate_trends_all_pairs", "country_payment_mix", "rule_drift_by_week"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
@@ -41,3 +42,13 @@ def test_all_pairs_find_the_ewallet_failure_trend(spark, sf001):
     ).collect()
     top = [r for r in rows if r["rank"] == 1][0]
     assert top["effect_value"] == "fail" and top["lift"] > 1.3
+
+
+def test_weekly_drift_shows_the_ewallet_failure_rule(spark, sf001):
+    rows = jobs.rule_drift_by_week(spark, sf001).collect()
+    assert {r["rule_id"] for r in rows} <= set(range(8))
+    assert all(0 <= r["effect_orders"] <= r["setter_orders"] for r in rows)
+    ewallet_fail = [r for r in rows if r["rule_id"] == 4 and r["setter_orders"] >= 30]
+    assert ewallet_fail
+    lifts = sorted(r["lift"] for r in ewallet_fail)
+    assert lifts[len(lifts) // 2] > 1.3
