@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import epoch_day, utc_date
-from shopstream.functions.quality import ledger_rule_tests
+from shopstream.functions.quality import bad_payment_type, junk_product_name, ledger_rule_tests
 from shopstream.operators.joins import broadcast_if_small
-from shopstream.operators.measures import distinct_orders
+from shopstream.operators.measures import distinct_orders, line_value
 from shopstream.operators.quality import rule_counts, split_by_quality, tag_quality
 from shopstream.operators.shares import total_orders
-from shopstream.schema import SALE_COLUMNS
+from shopstream.schema import AMOUNT_TYPE, SALE_COLUMNS
 from shopstream.session import scratch_path
 from shopstream.sources.serving import replace_table
 from shopstream.sources.tables import read_table
@@ -272,3 +272,44 @@ def junk_values_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         "orders",
         (F.col("broken") / F.col("orders")).cast("double").alias("share"),
     )
+
+
+def refund_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payment passed although the product or payment type is junk.
+
+    Money was taken for a sale that names no real product or payment
+    method, so these orders are listed for manual review (and possibly a
+    refund) before revenue is reported. ``problems`` names the broken rules,
+    ``amount`` is what was charged. One row per order; the scan reads only
+    the listed columns and the filter runs before the copies are dropped.
+    """
+    columns = [
+        "customer_id",
+        "product_id",
+        "product_name",
+        "payment_type",
+        "qty",
+        "price",
+        "time",
+        "payment_txn_success",
+    ]
+    junk = [
+        ("bad_payment_type", bad_payment_type(F.col("payment_type"))),
+        ("junk_product_name", junk_product_name(F.col("product_name"))),
+    ]
+    passed = F.coalesce(F.col("payment_txn_success"), F.lit(False))
+    any_junk = junk[0][1] | junk[1][1]
+    candidates = distinct_orders(_ledger(spark, tables_dir).where(passed & any_junk), columns)
+    problems = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in junk]))
+    return candidates.select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "product_name",
+        "payment_type",
+        "qty",
+        "price",
+        "time",
+        line_value().cast(AMOUNT_TYPE).alias("amount"),
+        problems.alias("problems"),
+    )

@@ -15,6 +15,7 @@ CHECKS = [
     "website_category_violations",
     "payment_txn_id_check",
     "hot_customer_report",
+    "refund_candidates",
 ]
 
 
@@ -23,7 +24,7 @@ def test_check_matches_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["check_sale_quality", "website_category_violations"])
+@pytest.mark.parametrize("name", ["check_sale_quality", "website_category_violations", "refund_candidates"])
 def test_check_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
@@ -62,3 +63,38 @@ def test_repair_replaces_a_catalog_table_in_place(spark, sf0001, tmp_path):
     repaired = jobs.repair_ledger_table(spark, "ledger_to_repair", str(tmp_path / "versions"))
     assert repaired.count() == ledger.select("order_id").distinct().count()
     assert sorted(repaired.collect()) == sorted(ledger.distinct().collect())
+
+
+def test_refund_candidates_on_built_rows(spark, tmp_path):
+    import decimal
+
+    from shopstream.schema import JUNK_TEXT, SALE_SCHEMA
+
+    price = decimal.Decimal("2.50")
+
+    def sale(order_id, product_name, payment_type, success, reason=""):
+        return (
+            order_id, 7, "A", 3, product_name, "C", payment_type, 4, price,
+            None, "X", "Y", "w", str(order_id), success, reason,
+        )
+
+    rows = [
+        sale(1, "Apple", JUNK_TEXT, True),
+        sale(1, "Apple", JUNK_TEXT, True),
+        sale(2, JUNK_TEXT, "upi", True),
+        sale(3, JUNK_TEXT, JUNK_TEXT, True),
+        sale(4, None, "upi", True),
+        sale(5, JUNK_TEXT, "upi", False, "Invalid Input"),
+        sale(6, JUNK_TEXT, None, None),
+        sale(7, "Apple", "upi", True),
+        sale(8, "Äpfel", "eWallet", True),
+    ]
+    folder = tmp_path / "t"
+    spark.createDataFrame(rows, SALE_SCHEMA).write.parquet(str(folder / "sale_ledger.parquet"))
+    got = {r["order_id"]: (list(r["problems"]), r["amount"]) for r in jobs.refund_candidates(spark, str(folder)).collect()}
+    assert got == {
+        1: (["bad_payment_type"], decimal.Decimal("10.00")),
+        2: (["junk_product_name"], decimal.Decimal("10.00")),
+        3: (["bad_payment_type", "junk_product_name"], decimal.Decimal("10.00")),
+        4: (["junk_product_name"], decimal.Decimal("10.00")),
+    }
