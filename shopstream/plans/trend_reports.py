@@ -169,11 +169,13 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     effect value's share of all the week's orders, so ``lift`` above 1 means
     the rule's pattern shows that week. Values match as exact text.
 
-    The orders are first counted per (week, country, category, payment type,
-    outcome): a cell table bounded by the attribute domains, not by the
-    number of orders. Each cell's attribute values are unpacked into
-    (attribute, value) rows and equi-joined to the rules on the setter and,
-    separately, on the effect; the rules are a broadcast after a size check.
+    The ledger is read once. Its orders are counted per (week, country,
+    category, payment type, outcome): a cell table bounded by the attribute
+    domains, not by the number of orders. Each cell is unpacked into its four
+    (attribute, value) entries and joined once, on the attribute, to the
+    rules in three roles (setter, effect, and every order of the week); the
+    rules are broadcast after a size check. One aggregation per (rule, week)
+    then yields all four counts.
     """
     orders = _orders(
         spark, tables_dir, "time", "country", "product_category", "payment_type", "payment_txn_success"
@@ -195,44 +197,61 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("outcome"),
         F.col("outcome"),
     )
-    cells = cells.select("week", "n", values.alias("values"))
-    entries = cells.select("week", "n", "values", F.explode("values").alias("attribute", "value"))
+    entries = cells.select("week", "n", values.alias("values")).select(
+        "week", "n", "values", F.explode("values").alias("attribute", "value")
+    )
+
     rules = read_table(spark, tables_dir, "trend_rules")
     usable = validate_rules(
         rules, customers_table(spark, tables_dir), products_table(spark, tables_dir)
     ).where("valid").select("rule_id")
-    chosen = broadcast_if_small(
-        rules.join(usable, "rule_id").select(
-            "rule_id", "setter", "setter_value", "effect", "effect_value"
-        )
+    chosen = rules.join(usable, "rule_id").select(
+        "rule_id", "setter", "setter_value", "effect", "effect_value"
+    )
+    # Every cell has a customer entry, so the "week" role counts each order once.
+    role_list = F.array(
+        F.struct(
+            F.lit("setter").alias("role"),
+            F.col("setter").alias("r_attribute"),
+            F.col("setter_value").alias("r_value"),
+        ),
+        F.struct(
+            F.lit("effect").alias("role"),
+            F.col("effect").alias("r_attribute"),
+            F.col("effect_value").alias("r_value"),
+        ),
+        F.struct(
+            F.lit("week").alias("role"),
+            F.lit("customer").alias("r_attribute"),
+            F.lit(None).cast("string").alias("r_value"),
+        ),
+    )
+    roles = broadcast_if_small(chosen.select("*", F.inline(role_list)))
+    matched = entries.join(
+        roles,
+        (F.col("attribute") == F.col("r_attribute"))
+        & ((F.col("role") == "week") | (F.col("value") == F.col("r_value"))),
+    )
+    as_setter = F.col("role") == "setter"
+    effect_holds = F.col("values")[F.col("effect")] == F.col("effect_value")
+
+    def orders_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+
+    counted = matched.groupBy("rule_id", "week").agg(
+        orders_where(as_setter).alias("setter_orders"),
+        orders_where(as_setter & effect_holds).alias("effect_orders"),
+        orders_where(F.col("role") == "effect").alias("week_effect_orders"),
+        orders_where(F.col("role") == "week").alias("week_orders"),
     )
-    on_setter = entries.join(
-        chosen,
-        (F.col("attribute") == F.col("setter")) & (F.col("value") == F.col("setter_value")),
-    ).groupBy("rule_id", "week").agg(
-        F.sum("n").alias("setter_orders"),
-        F.coalesce(
-            F.sum(F.when(F.col("values")[F.col("effect")] == F.col("effect_value"), F.col("n"))),
-            F.lit(0),
-        ).alias("effect_orders"),
-    )
-    on_effect = entries.join(
-        chosen,
-        (F.col("attribute") == F.col("effect")) & (F.col("value") == F.col("effect_value")),
-    ).groupBy("rule_id", "week").agg(F.sum("n").alias("week_effect_orders"))
-    week_orders = cells.groupBy("week").agg(F.sum("n").alias("week_orders"))
     share = F.col("effect_orders") / F.col("setter_orders")
-    week_share = F.coalesce(F.col("week_effect_orders"), F.lit(0)) / F.col("week_orders")
-    return (
-        on_setter.join(on_effect, ["rule_id", "week"], "left")
-        .join(week_orders, "week")
-        .select(
-            F.col("rule_id").cast("int").alias("rule_id"),
-            "week",
-            F.col("setter_orders").cast("long").alias("setter_orders"),
-            F.col("effect_orders").cast("long").alias("effect_orders"),
-            share.cast("double").alias("share"),
-            week_share.cast("double").alias("week_share"),
-            F.try_divide(share, week_share).cast("double").alias("lift"),
-        )
+    week_share = F.col("week_effect_orders") / F.col("week_orders")
+    return counted.where(F.col("setter_orders") > 0).select(
+        F.col("rule_id").cast("int").alias("rule_id"),
+        "week",
+        F.col("setter_orders").cast("long").alias("setter_orders"),
+        F.col("effect_orders").cast("long").alias("effect_orders"),
+        share.cast("double").alias("share"),
+        week_share.cast("double").alias("week_share"),
+        F.try_divide(share, week_share).cast("double").alias("lift"),
     )
