@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators.measures import distinct_orders
-from shopstream.session import scratch_path
+from shopstream.session import checkpoint_root, scratch_path
 from shopstream.sources.tables import read_table
 
 CATEGORICAL = ["payment_type", "country", "product_category", "ecommerce_website_name"]
@@ -59,8 +59,14 @@ def payment_failure_model(
     """Train on orders whose id is not a multiple of 5, save the model, score the others."""
     columns = [*CATEGORICAL, "qty", "payment_txn_success"]
     orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
+    # The de-duplicated inputs feed the indexer fit, the regression fit and the
+    # scoring pass; writing them once to the checkpoint folder scans and
+    # shuffles the ledger once instead of three times.
+    checkpoint_root(spark)
+    inputs = features(orders).checkpoint(eager=True)
     held_out = F.col("order_id") % 5 == 0
-    model = failure_pipeline().fit(features(orders.where(~held_out)))
+    model = failure_pipeline().fit(inputs.where(~held_out))
     model_path = model_path or scratch_path(spark, "failure-model")
     model.write().overwrite().save(model_path)
-    return score(PipelineModel.load(model_path), orders.where(held_out))
+    scored = PipelineModel.load(model_path).transform(inputs.where(held_out))
+    return scored.select("order_id", vector_to_array("probability")[1].alias("fail_prob"))
