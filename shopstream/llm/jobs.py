@@ -15,10 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from shopstream.llm.chat import repair_chats
+from shopstream.llm.jaccard import near_copies
 from shopstream.llm.language import LanguageModel, identify_language, train_language_model
+from shopstream.llm.inner_product import top_inner_products
+from shopstream.llm.neighbours import nearest_neighbours
 from shopstream.llm.packing import pack_sequences
 from shopstream.llm.pieces import encode_and_decode
 from shopstream.llm.private_data import KINDS, find_private_data, train_secret_model
+from shopstream.llm.quality import score_quality
 from shopstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from shopstream.sources.tables import read_table
 
@@ -100,3 +105,31 @@ def find_document_private_data(spark: SparkSession, tables_dir: str) -> DataFram
 
     base = F.filter("spans", lambda s: s.kind != "secret")
     return found.select("doc_id", *map(counted, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by Euclidean distance."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def find_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product with every hundredth one, exactly, in whole numbers."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repair_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the order of roles in all conversations and render them, one row per turn."""
+    return repair_chats(spark, read_table(spark, tables_dir, "conversations"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether to keep it."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return score_quality(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word 5-grams and the group of near copies it belongs to."""
+    return near_copies(spark, read_table(spark, tables_dir, "documents"))

@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import CACHE_WORDS, blocks, text_rows, words
+from shopstream.llm.text import CACHE_WORDS, blocks, keep_where, text_rows, words
 from shopstream.sources.tables import spread
 
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
@@ -141,6 +142,25 @@ class LanguageModel:
             self.scores = np.vstack([self.scores, added])
         return np.fromiter(map(self.known.__getitem__, dictionary), np.int64, len(dictionary))
 
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of each text's likeliest language (one past the last if undetermined) and its chance."""
+        # Points and commas end a run of letters just as a space does.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "[.,]", " ")
+        dictionary, codes, bounds = words(plain)
+        n = len(self.languages)
+        total = np.zeros((len(texts), n + 1))
+        filled = np.flatnonzero(np.diff(bounds))
+        if len(filled) and n:
+            rows = self.rows(dictionary.to_pylist())[codes]
+            for k in range(n + 1):
+                total[filled, k] = np.add.reduceat(self.scores[rows, k], bounds[filled])
+        found = total[:, n] > 0
+        if not found.any():
+            return np.full(len(texts), n), np.zeros(len(texts))
+        logs = total[:, :n]
+        chance = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        return np.where(found, logs.argmax(axis=1), n), np.where(found, chance, 0.0)
+
 
 def train_language_model(
     labelled: DataFrame, vocabulary: Iterable[str], docs_per_language: int = 4_000, passes: int = 2
@@ -209,21 +229,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for block in blocks(batches):
-            dictionary, codes, bounds = words(block.column("text"))
-            total = np.zeros((block.num_rows, len(names)))
-            filled = np.flatnonzero(np.diff(bounds))
-            if len(filled) and model.languages:
-                rows = model.rows(dictionary.to_pylist())[codes]
-                for k in range(len(names)):
-                    total[filled, k] = np.add.reduceat(model.scores[rows, k], bounds[filled])
-            logs, found = total[:, :-1], total[:, -1] > 0
-            best = np.where(found, logs.argmax(axis=1) if model.languages else 0, len(names) - 1)
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1) if model.languages else 1.0
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.where(found, 1 / odds, 0.0))],
-                ["doc_id", "lang_pred", "score"],
-            )
+            best, score = model.judge(block.column("text"))
+            names = pa.array([*model.languages, UNDETERMINED]).take(pa.array(best))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), names, pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return text_rows(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, confidence: float = 0.5) -> DataFrame:
+    """``docs`` without the texts that have no letters or whose likeliest language has less than ``confidence``."""
+    return keep_where(docs, lambda texts: model.judge(texts)[1] >= confidence)

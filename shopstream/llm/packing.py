@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -27,12 +28,19 @@ def _word_ids(model: bytes) -> WordIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model.decode())
-    return WordIds(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+    return WordIds(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
 
 
 def document_ids(texts: pa.Array, word_ids: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by ``end_id``, and the texts' bounds."""
-    dictionary, codes, bounds = words(texts)
+    """Token ids of all texts, each followed by ``end_id``, and the texts' bounds.
+
+    The tokenizer ignores case and white space and starts a new token at a
+    point or comma after a letter. So texts are first put in lower case, with
+    a space there, which leaves fewer distinct words to encode. Only its
+    special tokens, written ``<|...|>``, depend on case.
+    """
+    lowered = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
+    dictionary, codes, bounds = words(pc.if_else(pc.match_substring(texts, "<|"), texts, lowered))
     rows = word_ids.lookup(dictionary.to_pylist())
     ids, ends = word_ids.gather(rows[codes])
     text_ends = np.concatenate([[0], ends])[bounds[1:]]

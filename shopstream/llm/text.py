@@ -18,7 +18,7 @@ from shopstream.sources.tables import spread
 # Text of one block, in bytes; a longer text is a block of its own.
 BLOCK_BYTES = 6 << 20
 # Distinct words a Python worker keeps between blocks before it starts afresh.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 
 
 def text_rows(docs: DataFrame) -> DataFrame:
@@ -39,6 +39,16 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
+def keep_where(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts ``wanted`` says True of."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield block.filter(pa.array(wanted(block.column("text"))))
+
+    return spread(docs).mapInArrow(run, docs.schema)
+
+
 def coded(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct strings of a list array, the code of each element, and the lists' bounds.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import CACHE_WORDS, blocks, text_rows, words
+from shopstream.llm.text import CACHE_WORDS, blocks, keep_where, text_rows, words
 from shopstream.sources.tables import spread
 
 # Letters that a digit or sign may stand for.
@@ -257,3 +257,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(chances)], ["doc_id", "score"])
 
     return text_rows(docs).mapInArrow(run, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the texts whose chance of being toxic is ``threshold`` or more."""
+    return keep_where(docs, lambda texts: model.chance(model.strongest(texts)) < threshold)
