@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 
 # Strict event-time layouts: yyyy-MM-dd, optionally followed by HH:mm:ss.
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
+_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
+    """The payload as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value. So the payload is parsed as the
+    first item of an array whose second item is its hash, which is only found
+    there when nothing else follows the value.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(p)
+    mark = F.xxhash64(p)
+    pair = F.try_parse_json(F.concat(F.lit("["), p, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.array(F.try_variant_get(pair, "$[0]", "variant"))[F.when(alone, 0)]
 
 
 def is_json_object(v: Column) -> Column:

@@ -39,8 +39,10 @@ def item_subsets(slots: Column, width: int) -> Column:
 
 def frequent_itemsets(items: DataFrame, width: int, min_share: float, total: int) -> DataFrame:
     """Item sets held by at least ``min_share`` of the ``total`` orders: items, size, support, share."""
-    exploded = items.select(F.explode(item_subsets(F.col("slots"), width)).alias("items"))
-    counted = exploded.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+    # Many orders are alike in all attributes, so these are counted before they are taken apart.
+    alike = items.groupBy("slots").agg(F.count(F.lit(1)).alias("orders"))
+    exploded = alike.select("orders", F.explode(item_subsets(F.col("slots"), width)).alias("items"))
+    counted = exploded.groupBy("items").agg(F.sum("orders").alias("support"))
     return counted.where(F.col("support") >= F.lit(min_share * total)).select(
         "items",
         F.size("items").cast("int").alias("size"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.draws import uniform_index
 from shopstream.operators.joins import broadcast_if_small
-from shopstream.session import scratch_path
+from shopstream.session import checkpoint_root, scratch_path
 
 _POSITION_BITS = 33
 
@@ -60,6 +60,7 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     keys = [*within, *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     tagged = tagged.withColumns(
         {

@@ -8,7 +8,7 @@ groups are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import utc_date
@@ -64,18 +64,11 @@ def approx_heavy_hitter_products(
 ) -> DataFrame:
     """Products holding at least ``min_share`` of all orders, with their order counts.
 
-    One aggregation counts every product and, through the rollup's grand
-    total row, all orders; partial counts combine map-side, so the shuffle
-    carries one row per product per task. The counts reported are exact,
-    which meets any error bound an estimate would have to.
+    Partial counts combine map-side, so the shuffle carries one row per
+    product per task. The counts reported are exact, which meets any error
+    bound an estimate would have to.
     """
-    counted = _orders(spark, tables_dir, "product_id").rollup("product_id").agg(
-        F.count(F.lit(1)).alias("orders_est"), F.grouping("product_id").alias("_total")
-    )
-    everything = Window.partitionBy()
-    n = F.max(F.when(F.col("_total") == 1, F.col("orders_est"))).over(everything)
-    return (
-        counted.withColumn("_n", n)
-        .where((F.col("_total") == 0) & (F.col("orders_est") >= F.lit(min_share) * F.col("_n")))
-        .select("product_id", "orders_est")
-    )
+    orders = _orders(spark, tables_dir, "product_id")
+    counted = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_est"))
+    total = counted.agg(F.sum("orders_est")).first()[0] or 0
+    return counted.where(F.col("orders_est") >= F.lit(min_share * total))

@@ -248,7 +248,8 @@ def hot_customer_report(
     names = read_table(spark, tables_dir, "customer_master").select("customer_id", "customer_name")
     # At most 1 / min_share customers can hold min_share of the orders each,
     # so the hot set is broadcast and the customer table is only scanned.
-    named = names.join(F.broadcast(hot), "customer_id", "right")
+    known = names.join(F.broadcast(hot.select("customer_id")), "customer_id")
+    named = hot.join(F.broadcast(known), "customer_id", "left")
     return named.select(
         "customer_id",
         "customer_name",

@@ -9,6 +9,7 @@ from shopstream.operators.itemsets import association_rules, frequent_itemsets,
 from shopstream.operators.measures import distinct_orders
 from shopstream.operators.shares import total_orders
 from shopstream.operators.trends import outcome_label
+from shopstream.session import checkpoint_root
 from shopstream.sources.tables import read_table
 
 MIN_SHARE = 0.005
@@ -46,5 +47,6 @@ def trend_association_rules(
     items, width, n = _items(spark, tables_dir)
     # The frequent sets feed three sides of the rule joins; they are few, so
     # they are computed once into the checkpoint folder.
+    checkpoint_root(spark)
     frequent = frequent_itemsets(items, width, min_share, n).checkpoint(eager=True)
     return association_rules(frequent, n, min_confidence, min_lift)

@@ -110,20 +110,21 @@ def read_record_table_stream(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     spread_to: int | None = None,
 ) -> DataFrame:
     """Bus records stored as Parquet (topic, partition, offset, arrival, payload), as a stream.
 
-    Reads the files named ``name`` inside ``folder``; each trigger takes at
-    most ``max_files_per_trigger`` new files, so batches stay bounded. With
+    The table ``name`` inside ``folder`` may be one file or a folder of part
+    files; each trigger takes at most ``max_files_per_trigger`` new ones, so
+    batches stay bounded. With
     ``spread_to`` each batch is spread over that many tasks before parsing,
     for sources whose files are few and large.
     """
     stream = (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", name)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        # A stream takes a single file only by a pattern, so the name's last letter is one.
+        .parquet(f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]")
     )
     return stream.repartition(spread_to) if spread_to else stream

@@ -78,3 +78,12 @@ def test_files_of_101_101_48_messages_arrive_in_three_batches(spark, tmp_path):
     )
     assert [n for _, n in sizes] == [101, 101, 48]
     assert spark.read.parquet(sink).count() == 250
+
+
+@pytest.mark.parametrize("name", ["ingest_sale_messages", "streaming_quality_counts"])
+def test_a_table_of_part_files_is_read_whole(spark, sf0001, tmp_path, name):
+    messages_table(spark, sf0001).repartition(40).write.parquet(str(tmp_path / "sale_messages.parquet"))
+    run = getattr(stream_jobs, name)
+    found, expected = run(spark, str(tmp_path)), run(spark, sf0001)
+    assert found.count() > 0
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
