@@ -189,10 +189,12 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = members.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("ngrams").alias("ngrams"))
     sets = saved(spark, sets, "ngram-sets")
     rarest = F.slice("ngrams", F.lit(1), F.size("ngrams") - F.ceil(F.col("n") * 0.75).cast("int") + 1)
-    meeting = sets.select("node", "n", F.explode(rarest).alias("ngram"))
+    # How many n-grams a document has from this one on; what came before is not in the other document.
+    meeting = sets.select("node", "n", F.size("ngrams").alias("size"), F.posexplode(rarest).alias("place", "ngram"))
+    meeting = meeting.select("node", "n", "ngram", (F.col("size") - F.col("place")).alias("rest"))
     group = Window.partitionBy("ngram")
     meeting = saved(spark, meeting.withColumn("company", F.count("*").over(group)).where("company > 1").drop("company"), "meetings")
-    close = F.expr("4 * least(n, n_b) >= 3 * greatest(n, n_b)")
+    close = F.expr("7 * least(rest, rest_b) >= 3 * (n + n_b)")
 
     links = None
     roots = spark.createDataFrame([], "node long, root long")
@@ -200,13 +202,15 @@ def near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
         apart = meeting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = apart.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group)}).where("low <> high")
         if turn < STAR_ROUNDS:
-            # A hub is drawn anew for every other n-gram and turn, so that a document meets several.
-            ticket = F.xxhash64("node", F.pmod("ngram", F.lit(2)), F.lit(turn))
-            hub = F.min(F.struct(ticket, "node", "n", "root")).over(group)
+            # First all meet the document with the fewest n-grams of its own, likely the original of the
+            # copies; then hubs are drawn anew for every other n-gram and turn, so that each meets several.
+            drawn = F.xxhash64("node", F.pmod("ngram", F.lit(4)), F.lit(turn))
+            ticket = F.struct((F.col("n") - F.col("rest") if turn == 0 else F.lit(0)).alias("own"), drawn.alias("drawn"))
+            hub = F.min(F.struct(ticket, "node", "n", "rest", "root")).over(group)
             pairs = apart.withColumn("hub", hub).where("hub.root <> root")
-            pairs = pairs.select("node", "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"))
+            pairs = pairs.select("node", "n", "rest", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.rest").alias("rest_b"))
         else:
-            other = apart.select("ngram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+            other = apart.select("ngram", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "root"))).withColumnRenamed("node_b", "b")
             pairs = apart.join(other, "ngram").where("root < root_b")
         pairs = pairs.where(close).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         found = saved(spark, _links(spark, pairs, sets), "links")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from shopstream.sources.tables import spread
 
 # Text of one block, in bytes; a longer text is a block of its own.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 # Distinct words a Python worker keeps between blocks before it starts afresh.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 300_000
 
 
 def text_rows(docs: DataFrame) -> DataFrame:

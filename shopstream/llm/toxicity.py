@@ -18,7 +18,7 @@ from shopstream.sources.tables import spread
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
-}
+}
 SEPARATORS = ".-_*~'"
 COST_LOOKALIKE, COST_SEPARATOR, COST_REPEAT = 1.0, 0.5, 0.5
 SYMBOLS = 48  # 0: no letter, 1-26: a-z, the rest: all other letters by code
@@ -75,7 +75,7 @@ def restore(word: str, letters: np.ndarray) -> str:
                 options.append(("", COST_REPEAT))
         else:
             options = [(letter, COST_LOOKALIKE) for letter in LOOKALIKES.get(char, "")]
-            options += [("", COST_SEPARATOR)] if char in SEPARATORS or char == "!" else []
+            options += [("", COST_SEPARATOR)] if char in SEPARATORS else []
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in options:
@@ -91,9 +91,14 @@ def restore(word: str, letters: np.ndarray) -> str:
 
 
 def plain_words(word: str, letters: np.ndarray) -> list[str]:
-    """A word as written without the signs around it and, if it looks disguised, also restored."""
+    """A word as written without the signs around it and, if it looks disguised, also restored.
+
+    A sign that may be a letter counts as one at the start of a word, but not at its end.
+    """
     bare = word.strip(EDGES).lower()
-    return [bare, restore(word.strip(EDGES.replace("!", "").replace("|", "")), letters)] if DISGUISED.search(word) else [bare]
+    if not DISGUISED.search(word):
+        return [bare]
+    return [bare, restore(word.rstrip(EDGES).lstrip(EDGES.replace("!", "").replace("|", "")), letters)]
 
 
 def stems(word: str) -> list[str]:

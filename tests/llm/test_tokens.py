@@ -16,7 +16,7 @@ ODD_TEXTS = [
     None, "", " ", "  ", "a", " a", "a ", " a  b ", "a\nb", "\n", "tab\tand\r\nlines", "▁", "a▁b ▁", "<s> </s> <0x0A>",
     "naïve café ½ ﬁ", "漢字かな交じり文", "🙂🙂 ‍", "\x00 zero", "word " * 3000, "x" * 5000, "same text", "same text",
     "It's 12,345.67!! <|endoftext|> we'll", "É́   nbsp wide", "ΑΣ ΌΣΟΣ İstanbul",
-]
+]
 
 
 def test_pieces_equal_the_library(spark, documents, tokenizer_dir):
