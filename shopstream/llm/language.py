@@ -12,8 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import CACHE_WORDS, blocks, keep_where, text_rows, words
-from shopstream.sources.tables import spread
+from shopstream.llm.text import CACHE_WORDS, blocks, dealt, keep_where, text_rows, words
 
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
 SPACE = "▁"
@@ -195,7 +194,7 @@ def train_language_model(
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "run", "n"])
 
-    counted = spread(labelled.where(chosen)).mapInArrow(count_runs, "lang long, run string, n long")
+    counted = dealt(labelled.where(chosen)).mapInArrow(count_runs, "lang long, run string, n long")
     counted = counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).persist()
     for _ in range(passes):
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,6 @@ PIECES = (
 GROUP_TOKENS = 2_000_000
 
 
-@lru_cache(maxsize=2)
 def _word_ids(model: bytes) -> WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer

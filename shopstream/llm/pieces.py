@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -95,11 +94,6 @@ class MergeCodec:
             yield rest, pa.array([cut.findall(text) for text in written], pa.list_(pa.string()))
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> MergeCodec:
-    return MergeCodec(model)
-
-
 def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode ``docs`` (doc_id, text) with a SentencePiece merge vocabulary and decode the ids.
 
@@ -113,7 +107,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     model = Path(model_path).read_bytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = MergeCodec(model)
         begin, end = codec.library.bos_id(), codec.library.eos_id()
         for block in blocks(batches):
             texts = pc.fill_null(block.column("text"), "")

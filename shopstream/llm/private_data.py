@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import blocks, text_rows
-from shopstream.sources.tables import spread
+from shopstream.llm.text import blocks, dealt, text_rows
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -213,4 +212,4 @@ def mask_private_data(docs: DataFrame, model: SecretModel) -> DataFrame:
             masked = pa.array(map(mask, block.column(at).to_pylist()), pa.string())
             yield block.set_column(at, "text", masked)
 
-    return spread(docs).mapInArrow(run, docs.schema)
+    return dealt(docs).mapInArrow(run, docs.schema)

@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import blocks
-from shopstream.sources.tables import spread
+from shopstream.llm.text import blocks, dealt
 
 ORDER = 4
 SYMBOLS = 64
@@ -120,7 +119,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, s
             columns = [block.column("doc_id"), block.column("lang"), pa.array(perplexity, mask=lengths == 0)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "perplexity"])
 
-    scored = spread(docs).mapInArrow(score, "doc_id long, lang string, perplexity double").persist()
+    scored = dealt(docs).mapInArrow(score, "doc_id long, lang string, perplexity double").persist()
     known = scored.join(trusted, "doc_id", "left_semi").groupBy("lang")
     limits = known.agg(F.percentile_approx("perplexity", quantile, 1000).alias("limit")).collect()  # one row per language
     limits = {row.lang: row.limit * slack for row in limits if row.limit is not None}

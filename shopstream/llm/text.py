@@ -17,13 +17,23 @@ from shopstream.sources.tables import spread
 
 # Text of one block, in bytes; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
-# Distinct words a Python worker keeps between blocks before it starts afresh.
+# Distinct words a task keeps between blocks before it starts afresh.
 CACHE_WORDS = 300_000
 
 
+def dealt(docs: DataFrame) -> DataFrame:
+    """``docs`` spread over all cores when thin, to be sent to Python in batches of bounded size.
+
+    Spark cuts Arrow batches by rows, whatever their length; for texts the
+    session is told to cut them by bytes as well.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES))
+    return spread(docs)
+
+
 def text_rows(docs: DataFrame) -> DataFrame:
-    """The two columns the text operators read, spread over all cores when thin."""
-    return spread(docs.select("doc_id", "text"))
+    """The two columns that most text operators read."""
+    return dealt(docs.select("doc_id", "text"))
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -37,6 +47,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # the worker may live on
 
 
 def keep_where(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -46,7 +57,7 @@ def keep_where(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> Dat
         for block in blocks(batches):
             yield block.filter(pa.array(wanted(block.column("text"))))
 
-    return spread(docs).mapInArrow(run, docs.schema)
+    return dealt(docs).mapInArrow(run, docs.schema)
 
 
 def coded(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -72,7 +83,7 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 class WordIds:
-    """Token ids per distinct word, encoded once and kept while a worker runs."""
+    """Token ids per distinct word, encoded once and kept while a task runs."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode

@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.text import CACHE_WORDS, blocks, keep_where, text_rows, words
-from shopstream.sources.tables import spread
+from shopstream.llm.text import CACHE_WORDS, blocks, dealt, keep_where, text_rows, words
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -197,7 +196,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 20_00
     share = min(1.0, sample / max(1, labels.count()))
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = labels.where(ticket < int(1_000_000 * share))  # about `sample` rows, so it may be broadcast
-    labelled = spread(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    labelled = dealt(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
     labelled = labelled.select("text", "toxic", (ticket % 5 == 0).alias("for_scale")).persist()
     model = ToxicityModel(letters, {})
 
