@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ PIECES = (
 GROUP_TOKENS = 2_000_000
 
 
+@lru_cache(maxsize=1)  # the next task of a worker meets the same words
 def _word_ids(model: bytes) -> WordIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer

@@ -17,7 +17,7 @@ from shopstream.sources.tables import spread
 
 # Text of one block, in bytes; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
-# Distinct words a task keeps between blocks before it starts afresh.
+# Distinct words kept between blocks before a task starts afresh.
 CACHE_WORDS = 300_000
 
 
@@ -83,7 +83,7 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 class WordIds:
-    """Token ids per distinct word, encoded once and kept while a task runs."""
+    """Token ids per distinct word, encoded once and kept for later blocks."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
