@@ -26,6 +26,7 @@ from shopstream.operators.generation import (
     settle_payments,
     to_sales_records,
 )
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.rules import apply_trend_rules, usable_rules, validate_rules
 from shopstream.operators.sampling import eligible_join
 from shopstream.schema import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
@@ -164,7 +165,7 @@ def planted_rule_recovery(
     )
     checked = validate_rules(rules, customers, products).where("valid").select("rule_id")
     chosen = rules.join(checked, "rule_id")
-    joined = attrs.join(chosen, "rule_id")
+    joined = attrs.join(broadcast_if_small(chosen), "rule_id")
     field_of = F.create_map(F.lit("payment"), F.lit("payment_type"))
 
     def share(attr: str, value: str):

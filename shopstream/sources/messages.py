@@ -1,8 +1,9 @@
 """Publishing and reading sale messages on a topic: Kafka, or a folder of text files.
 
-Both transports carry one unkeyed string message per record in a ``value``
-column. The file transport keeps one folder per topic with one message per
-line (JSON escapes line breaks, so a message never spans lines); it serves
+Messages are published from a ``value`` column, one unkeyed string each. Every
+transport reads them back as the same records: topic, partition, offset, arrival
+time and payload. The file transport keeps one folder per topic with one message
+per line (JSON escapes line breaks, so a message never spans lines); it serves
 where no broker is reachable and in tests.
 """
 
@@ -36,6 +37,34 @@ def kafka_read_options(servers: str, topics: Sequence[str], **options: str) -> d
     }
 
 
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """The Kafka source's rows as records."""
+    return raw.select(
+        "topic",
+        F.col("partition").alias("topic_part"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
+def line_records(lines: DataFrame, topic: str) -> DataFrame:
+    """Lines of a topic's text files as records.
+
+    Lines have no offsets. A record's position is made of hashes of its file's
+    name and of its text, so it stays the same however the files are split or
+    reread; equal lines of one file count as copies of one record. It arrived
+    when its file was written.
+    """
+    return lines.select(
+        F.lit(topic).alias("topic"),
+        F.hash("_metadata.file_name").alias("topic_part"),
+        F.xxhash64("value").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def write_messages(
     df: DataFrame,
     topic: str,
@@ -73,24 +102,16 @@ def read_messages(
     servers: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Messages of the topics as ``topic`` and ``value``, as a stream or a batch.
+    """The topics' messages as records, as a stream or a batch.
 
-    Kafka adds the partition, offset and broker time. A first streaming run
-    starts from the earliest message; a restart resumes from the position
-    saved in the query's checkpoint.
+    A first streaming run starts from the earliest message; a restart resumes
+    from the position saved in the query's checkpoint.
     """
     if transport == "kafka":
         if servers is None:
             raise ValueError("the kafka transport needs bootstrap servers")
         reader = spark.readStream if streaming else spark.read
-        raw = reader.format("kafka").options(**kafka_read_options(servers, topics, **options)).load()
-        return raw.select(
-            "topic",
-            F.col("partition").alias("topic_part"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("arrived_at"),
-            F.col("value").cast("string").alias("value"),
-        )
+        return kafka_records(reader.format("kafka").options(**kafka_read_options(servers, topics, **options)).load())
     if transport != "file":
         raise ValueError(f"unknown transport {transport!r}")
     if root is None:
@@ -98,8 +119,7 @@ def read_messages(
     frames = []
     for topic in topics:
         reader = spark.readStream if streaming else spark.read
-        frame = reader.options(**options).text(topic_folder(root, topic))
-        frames.append(frame.select(F.lit(topic).alias("topic"), "value"))
+        frames.append(line_records(reader.options(**options).text(topic_folder(root, topic)), topic))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -118,7 +118,7 @@ def test_file_transport_round_trip_and_kafka_options(spark, tmp_path):
     write_messages(df, "t1", root=str(tmp_path))
     write_messages(df, "t1", root=str(tmp_path))
     back = read_messages(spark, ["t1"], streaming=False, root=str(tmp_path))
-    assert sorted(r["value"] for r in back.collect()) == ["a", "a", "b", "b"]
+    assert sorted(r["payload"] for r in back.collect()) == ["a", "a", "b", "b"]
     assert kafka_write_options("h:9092", "t")["kafka.acks"] == "all"
     opts = kafka_read_options("h:9092", ["t1", "t2"])
     assert opts["subscribe"] == "t1,t2" and opts["startingOffsets"] == "earliest"

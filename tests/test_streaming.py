@@ -2,9 +2,19 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
+from shopstream.operators.measures import order_measures
+from shopstream.operators.quality import tag_quality
 from shopstream.plans import reference_sql, stream_jobs
 from shopstream.plans.message_checks import messages_table, valid_orders
+from shopstream.plans.publishing import SALES_TOPIC, publish
+from shopstream.schema import MESSAGE_SCHEMA, SALE_COLUMNS
+from shopstream.sources.messages import kafka_records, read_messages, read_record_table_stream, write_messages
+from shopstream.sources.tables import read_table
+from shopstream.streaming import monitors
+from shopstream.streaming.batches import batch_folder_sink, micro_batch_load
+from shopstream.streaming.ingest import read_serving_table, start_ingest
 
 STREAMED = [
     "ingest_sale_messages",
@@ -53,31 +63,97 @@ def test_merge_again_inserts_nothing(spark, sf0001, tmp_path):
     assert again.count() == merged.count()
 
 
-def test_files_of_101_101_48_messages_arrive_in_three_batches(spark, tmp_path):
-    import time
+def _batch_sizes(spark, sink):
+    counted = spark.read.parquet(sink).groupBy("batch_no").count().orderBy("batch_no").collect()
+    assert [r["batch_no"] for r in counted] == list(range(len(counted)))
+    return [r["count"] for r in counted]
 
-    from shopstream.sources.messages import read_messages, topic_folder
-    from shopstream.streaming.ingest import epoch_folder_sink
-    from shopstream.streaming.ingest import micro_batch_load as start_micro_batch_load
 
-    root = str(tmp_path / "bus")
-    start = 0
-    for size in (101, 101, 48):
-        rows = [(f'{{"order_id":{i}}}',) for i in range(start, start + size)]
-        spark.createDataFrame(rows, "value string").coalesce(1).write.mode("append").text(
-            topic_folder(root, "orders")
-        )
-        start += size
-        time.sleep(1)
-    stream = read_messages(spark, ["orders"], root=root, maxFilesPerTrigger="1")
+def test_batches_are_bounded_by_records_whatever_the_files(spark, tmp_path):
+    root, sink = str(tmp_path / "bus"), str(tmp_path / "sink")
+
+    def publish(*sizes):
+        for size in sizes:
+            rows = spark.range(size).selectExpr("concat(id, '-', uuid()) as value").coalesce(1)
+            write_messages(rows, "orders", root=root)
+
+    def load():
+        stream = read_messages(spark, ["orders"], root=root, maxFilesPerTrigger="1")
+        micro_batch_load(stream, batch_folder_sink(sink), str(tmp_path / "w"), max_records=1000)
+        return _batch_sizes(spark, sink)
+
+    publish(50, 50, 50, 2500, 30)
+    first = load()
+    assert sum(first) == 2680
+    assert all(101 <= n <= 1000 for n in first[:-1])
+    publish(40, 70)
+    second = load()
+    assert second[: len(first)] == first and second[len(first) :] == [110]
+    assert load() == second
+    delivered = spark.read.parquet(sink)
+    assert delivered.select("payload").distinct().count() == delivered.count() == 2790
+
+
+def test_a_large_fetch_is_cut_in_log_order(spark, sf0001, tmp_path):
     sink = str(tmp_path / "sink")
-    query = start_micro_batch_load(stream, epoch_folder_sink(sink), str(tmp_path / "ck"))
-    query.awaitTermination()
-    sizes = sorted(
-        (r["batch_no"], r["count"]) for r in spark.read.parquet(sink).groupBy("batch_no").count().collect()
+    stream = read_record_table_stream(spark, sf0001, stream_jobs.MESSAGES_FILE)
+    micro_batch_load(stream, batch_folder_sink(sink), str(tmp_path / "w"), max_records=202)
+    spans = spark.read.parquet(sink).groupBy("batch_no").agg(F.min("arrived_at"), F.max("arrived_at"))
+    spans = sorted(tuple(r) for r in spans.collect())
+    assert len(spans) > 2
+    assert all(before[2] <= after[1] for before, after in zip(spans, spans[1:]))
+
+
+def test_a_published_topic_is_ingested(spark, sf0001, tmp_path):
+    root = str(tmp_path / "bus")
+    ledger = read_table(spark, sf0001, "sale_ledger").select(*SALE_COLUMNS)
+    publish(ledger, root=root)
+    work = str(tmp_path / "w")
+    start_ingest(
+        read_messages(spark, [SALES_TOPIC], root=root), f"{work}/t", f"{work}/r", f"{work}/c"
+    ).awaitTermination()
+    tagged = tag_quality(ledger.distinct())
+    expected = tagged.where(F.size("broken_rules") == 0).select(*SALE_COLUMNS)
+    found = read_serving_table(spark, f"{work}/t")
+    assert found.count() > 0
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_kafka_rows_become_the_same_records(spark):
+    raw = spark.sql(
+        "select 't' as topic, 3 as partition, 7L as offset, timestamp'2020-01-01' as timestamp, "
+        "cast('{}' as binary) as value, cast(null as binary) as key"
     )
-    assert [n for _, n in sizes] == [101, 101, 48]
-    assert spark.read.parquet(sink).count() == 250
+    assert kafka_records(raw).dtypes == [(f.name, f.dataType.simpleString()) for f in MESSAGE_SCHEMA]
+
+
+def test_the_earliest_copy_of_an_order_counts(spark, sf0001, tmp_path):
+    """Re-sent copies, made up here with another quantity and country, must not change the totals."""
+    messages = messages_table(spark, sf0001)
+    changed = F.regexp_replace("payload", r'"qty": ?\d+', '"qty":77')
+    changed = F.regexp_replace(changed, r'"country": ?"[^"]*"', '"country":"Elsewhere"')
+    copies = messages.where("msg_offset % 3 = 0").select(
+        "topic",
+        "topic_part",
+        (F.col("msg_offset") + 1_000_000).alias("msg_offset"),
+        # Half of the copies are older than the stored record, half are newer.
+        F.when(F.col("msg_offset") % 2 == 0, F.col("arrived_at") - F.expr("interval 400 days"))
+        .otherwise(F.col("arrived_at") + F.expr("interval 400 days"))
+        .alias("arrived_at"),
+        changed.alias("payload"),
+    )
+    source = str(tmp_path / "source")
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "c")
+    # The second run meets copies of stored orders, the first has some within one batch.
+    for part in (messages.unionByName(copies.where("msg_offset % 5 = 0")), copies.where("msg_offset % 5 > 0")):
+        part.select(*messages.columns).write.mode("append").parquet(source)
+        stream = read_record_table_stream(spark, source, "*.parquet")
+        monitors.start_sales_by_country(stream, out, checkpoint).awaitTermination()
+    everything = valid_orders(spark.read.parquet(source))
+    assert everything.where("country = 'Elsewhere'").count() > 0
+    expected = everything.groupBy("country").agg(*order_measures())
+    found = monitors.read_sales_by_country(spark, out)
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
 
 
 @pytest.mark.parametrize("name", ["ingest_sale_messages", "streaming_quality_counts"])
