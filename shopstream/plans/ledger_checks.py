@@ -314,3 +314,51 @@ def refund_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         line_value().cast(AMOUNT_TYPE).alias("amount"),
         problems.alias("problems"),
     )
+
+
+def repair_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Restore the values of an orders table that can be told from others; ``repaired`` names them.
+
+    - A product name without a letter or digit becomes the product table's.
+    - A missing time becomes midnight of the day in the transaction id.
+    - A country loses outer spaces, and spellings that differ only in case
+      become the one that most orders hold (ties: the first in code-point order).
+    """
+    named = orders.join(
+        products.select("product_id", F.col("product_name").alias("_listed_name")), "product_id", "left"
+    ).withColumn("_country", F.trim("country"))
+    spellings = named.where(F.col("_country").isNotNull()).groupBy("_country").agg(F.count(F.lit(1)).alias("n"))
+    usual = spellings.groupBy(F.lower("_country").alias("_lower")).agg(
+        F.min(F.struct(-F.col("n"), "_country"))["_country"].alias("_usual")
+    )
+    joined = named.withColumn("_lower", F.lower("_country")).join(broadcast_if_small(usual), "_lower", "left")
+
+    order_id, txn = F.col("order_id").cast("string"), F.col("payment_txn_id")
+    day = F.right(txn, F.lit(5))
+    dated = (txn == F.concat(order_id, day)) & day.rlike(r"^[0-9]{5}\z")
+    restored = {
+        "product_name": F.when(
+            junk_product_name(F.col("product_name")), F.coalesce("_listed_name", "product_name")
+        ).otherwise(F.col("product_name")),
+        "time": F.coalesce("time", F.when(dated, F.timestamp_seconds(day.try_cast("bigint") * 86_400))),
+        "country": F.col("_usual"),
+    }
+    changed = [
+        F.when(~F.col(c).eqNullSafe(restored[c]), F.lit(c)) for c in SALE_COLUMNS if c in restored
+    ]
+    return joined.select(
+        *[restored.get(c, F.col(c)).alias(c) for c in SALE_COLUMNS],
+        F.array_compact(F.array(*changed)).alias("repaired"),
+    )
+
+
+def clean_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored sales as a table fit for analysis: repaired, and without orders that stay bad.
+
+    Those are written beside the clean table, with the rules they break.
+    """
+    out_dir = out_dir or scratch_path(spark, "clean-sales")
+    orders = distinct_orders(_ledger(spark, tables_dir), SALE_COLUMNS)
+    repaired = repair_sales(orders, read_table(spark, tables_dir, "product_master"))
+    write_quality_split(tag_quality(repaired), out_dir)
+    return read_quality_split(spark, out_dir)[0]

@@ -135,3 +135,34 @@ def website_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
         "orders",
         (F.col("orders") / F.sum("orders").over(per_category)).cast("double").alias("share"),
     )
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, how many customers buy again in each later month, and for how much.
+
+    Only paid orders with a time count. Orders are first summed per customer
+    and month, so a customer with many orders is a few rows in what follows.
+    """
+    ledger = read_table(spark, tables_dir, "sale_ledger").where(
+        F.col("payment_txn_success") & F.col("time").isNotNull()
+    )
+    monthly = (
+        distinct_orders(ledger, ["customer_id", "time", "qty", "price"])
+        .groupBy("customer_id", month_start(utc_date(F.col("time"))).alias("month"))
+        .agg(F.sum(line_value()).alias("spent"))
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    per_month = monthly.withColumn("cohort", cohort).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spent").cast(AMOUNT_TYPE).alias("revenue")
+    )
+    # All customers of a cohort buy in its first month.
+    first = F.when(F.col("month") == F.col("cohort"), F.col("customers"))
+    sized = per_month.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort")))
+    return sized.select(
+        "cohort",
+        "month",
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).cast("double").alias("retention"),
+        "revenue",
+    )

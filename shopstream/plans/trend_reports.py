@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,28 +162,27 @@ def daily_revenue_trend_fit(
     )
 
 
-def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per usable trend rule and ISO week: how often its effect holds where its setter holds.
+def usable_rule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend rules that pass validation."""
+    rules = read_table(spark, tables_dir, "trend_rules")
+    checked = validate_rules(
+        rules, customers_table(spark, tables_dir), products_table(spark, tables_dir)
+    )
+    return rules.join(checked.where("valid").select("rule_id"), "rule_id")
 
-    ``setter_orders`` counts the week's orders whose setter attribute has the
-    setter value, ``effect_orders`` those of them whose effect attribute also
-    has the effect value; ``share`` is their ratio and ``week_share`` the
-    effect value's share of all the week's orders, so ``lift`` above 1 means
-    the rule's pattern shows that week. Values match as exact text.
 
-    The ledger is read once. Its orders are counted per (week, country,
-    category, payment type, outcome): a cell table bounded by the attribute
-    domains, not by the number of orders. Each cell is unpacked into its four
-    (attribute, value) entries and joined once, on the attribute, to the
-    rules in three roles (setter, effect, and every order of the week); the
-    rules are broadcast after a size check. One aggregation per (rule, week)
-    then yields all four counts.
+def count_rule_orders(orders: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per rule and ``by`` group: orders matching its setter, its effect too, its effect, and all.
+
+    The orders are counted per (group, country, category, payment type,
+    outcome) first: a cell table bounded by the attribute domains, not by the
+    number of orders. Each cell is unpacked into its four (attribute, value)
+    entries and joined once, on the attribute, to the rules in three roles
+    (setter, effect, and every order); the rules are broadcast after a size
+    check. One aggregation then yields all four counts.
     """
-    orders = _orders(
-        spark, tables_dir, "time", "country", "product_category", "payment_type", "payment_txn_success"
-    ).where(F.col("time").isNotNull())
     cells = orders.groupBy(
-        iso_week_start(utc_date(F.col("time"))).alias("week"),
+        *by,
         "country",
         "product_category",
         "payment_type",
@@ -197,18 +198,10 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("outcome"),
         F.col("outcome"),
     )
-    entries = cells.select("week", "n", values.alias("values")).select(
-        "week", "n", "values", F.explode("values").alias("attribute", "value")
+    entries = cells.select(*by, "n", values.alias("values")).select(
+        *by, "n", "values", F.explode("values").alias("attribute", "value")
     )
-
-    rules = read_table(spark, tables_dir, "trend_rules")
-    usable = validate_rules(
-        rules, customers_table(spark, tables_dir), products_table(spark, tables_dir)
-    ).where("valid").select("rule_id")
-    chosen = rules.join(usable, "rule_id").select(
-        "rule_id", "setter", "setter_value", "effect", "effect_value"
-    )
-    # Every cell has a customer entry, so the "week" role counts each order once.
+    # Every cell has a customer entry, so the "all" role counts each order once.
     role_list = F.array(
         F.struct(
             F.lit("setter").alias("role"),
@@ -221,16 +214,17 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("effect_value").alias("r_value"),
         ),
         F.struct(
-            F.lit("week").alias("role"),
+            F.lit("all").alias("role"),
             F.lit("customer").alias("r_attribute"),
             F.lit(None).cast("string").alias("r_value"),
         ),
     )
+    chosen = rules.select("rule_id", "setter", "setter_value", "effect", "effect_value")
     roles = broadcast_if_small(chosen.select("*", F.inline(role_list)))
     matched = entries.join(
         roles,
         (F.col("attribute") == F.col("r_attribute"))
-        & ((F.col("role") == "week") | (F.col("value") == F.col("r_value"))),
+        & ((F.col("role") == "all") | (F.col("value") == F.col("r_value"))),
     )
     as_setter = F.col("role") == "setter"
     effect_holds = F.col("values")[F.col("effect")] == F.col("effect_value")
@@ -238,14 +232,30 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     def orders_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
 
-    counted = matched.groupBy("rule_id", "week").agg(
+    return matched.groupBy("rule_id", *by).agg(
         orders_where(as_setter).alias("setter_orders"),
         orders_where(as_setter & effect_holds).alias("effect_orders"),
-        orders_where(F.col("role") == "effect").alias("week_effect_orders"),
-        orders_where(F.col("role") == "week").alias("week_orders"),
+        orders_where(F.col("role") == "effect").alias("all_effect_orders"),
+        orders_where(F.col("role") == "all").alias("all_orders"),
     )
+
+
+def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable trend rule and ISO week: how often its effect holds where its setter holds.
+
+    ``setter_orders`` counts the week's orders whose setter attribute has the
+    setter value, ``effect_orders`` those of them whose effect attribute also
+    has the effect value; ``share`` is their ratio and ``week_share`` the
+    effect value's share of all the week's orders, so ``lift`` above 1 means
+    the rule's pattern shows that week. Values match as exact text.
+    """
+    orders = _orders(
+        spark, tables_dir, "time", "country", "product_category", "payment_type", "payment_txn_success"
+    ).where(F.col("time").isNotNull())
+    weekly = orders.withColumn("week", iso_week_start(utc_date(F.col("time"))))
+    counted = count_rule_orders(weekly, usable_rule_rows(spark, tables_dir), by=["week"])
     share = F.col("effect_orders") / F.col("setter_orders")
-    week_share = F.col("week_effect_orders") / F.col("week_orders")
+    week_share = F.col("all_effect_orders") / F.col("all_orders")
     return counted.where(F.col("setter_orders") > 0).select(
         F.col("rule_id").cast("int").alias("rule_id"),
         "week",

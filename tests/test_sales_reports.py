@@ -20,6 +20,7 @@ REPORTS = [
     "sales_by_city",
     "monthly_payment_mix",
     "website_share_by_category",
+    "customer_cohort_retention",
 ]
 
 
