@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.text import blocks, dealt
+from shopstream.operators.joins import broadcast_if_small
 
 ORDER = 4
 SYMBOLS = 64
@@ -91,10 +92,11 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, s
     Without trusted texts everything else is kept.
 
     There are at most ``SYMBOLS ** ORDER`` distinct n-grams, whatever the
-    size of the corpus, so their counts may be sent to every task.
+    size of the corpus, so their counts may be sent to every task. The trusted
+    ids are too while they are few; beyond that the texts are shuffled once.
     """
     docs = docs.select("doc_id", "text", "lang")
-    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
+    trusted = broadcast_if_small(trusted.select("doc_id").where("doc_id is not null").distinct())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {"n": np.zeros(SYMBOLS**ORDER, np.int32)}
