@@ -97,6 +97,7 @@ def nearest_neighbours(
     k: int = 10,
     trees: int = 12,
     leaf_size: int = 100,
+    leaves: int = 64,
     sample: int = 50_000,
     candidates: float = 0.9,
     least: int = 4_000,
@@ -110,7 +111,9 @@ def nearest_neighbours(
     with one id count once.
 
     The trees are grown on about ``sample`` vectors, chosen by a hash of
-    their ids; every vector is then put in one leaf of each tree. A query
+    their ids, down to leaves with ``leaf_size`` of them or one in ``leaves``,
+    whichever is more. So a query meets as many leaves in a large table as in a
+    small one. Every vector is then put in one leaf of each tree. A query
     visits leaves until they hold ``least`` vectors or the share
     ``candidates`` of all, whichever is more; a vector counts once per tree.
     The default finds over nine in ten neighbours even among vectors spread
@@ -126,7 +129,7 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
     chosen = vectors.where(ticket <= int(1_000_000 * min(1.0, sample / total))).orderBy("vec_id").toArrow()
-    forest = grow_forest(matrix(chosen["embedding"]), trees, leaf_size)
+    forest = grow_forest(matrix(chosen["embedding"]), trees, max(leaf_size, chosen.num_rows // leaves))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
