@@ -19,11 +19,11 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SEPARATORS = ".-_*~'"
-COST_LOOKALIKE, COST_SEPARATOR, COST_REPEAT = 1.0, 0.5, 0.5
+COST_LOOKALIKE, COST_SEPARATOR, COST_REPEAT, COST_SINGLE = 1.0, 0.5, 0.5, 2.0
 SYMBOLS = 48  # 0: no letter, 1-26: a-z, the rest: all other letters by code
 EDGES = " \t\r\n.,;:!?\"'()[]{}<>|*-_"
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€.\-_*~']+[^\W\d_]|[0-9@$|+€!][^\W\d_]|[^\W\d_][0-9@$+€]|([^\W\d_])\1\1", re.I)
-SPELLED_OUT = 4  # so many single letters in a row are taken for one word
+DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€.\-_*~']+[^\W\d_]|[0-9@$|+€!][^\W\d_]|[^\W\d_][0-9@$+€]|([^\W\d_])\1", re.I)
+SPELLED_OUT = 3  # so many single letters in a row may hide words
 
 
 def _symbol(char: str) -> int:
@@ -57,36 +57,56 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, letters: np.ndarray) -> str:
+def restore(word: str, letters: np.ndarray, weights: dict[str, float] | None = None) -> str:
     """The likeliest plain spelling of a disguised word.
 
     Viterbi search through a lattice of characters: a lookalike may stand
     for its letters, a separator for nothing, and a repeated letter may be
-    dropped, each at a cost; the letter model weighs what results. A word
+    dropped, each at a cost; the letter model weighs what results. A space
+    between single letters is dropped or ends a word; there the ``weights`` of
+    stems count for a path that spells them from the start of a word. A word
     with a character that fits none of these stays as it is.
     """
-    word = word.lower()
-    paths = {(0, 0): (0.0, "")}
-    for i, char in enumerate(word):
-        if char.isalpha():
+    word, weights = word.lower(), weights or {}
+    starts = {stem[:n] for stem in weights for n in range(len(stem) + 1)}
+    # By the last two letters, and the letters of the word so far while they may become a stem.
+    paths: dict[tuple[int, int, str | None], tuple[float, tuple]] = {(0, 0, "" if starts else None): (0.0, ())}
+    previous = ""
+    for char in word:
+        if char == " ":
+            options = [("", 0.0), (" ", 0.0)]
+        elif char.isalpha():
             options = [(char, 0.0)]
-            if i and word[i - 1] == char:
+            if previous == char:
                 options.append(("", COST_REPEAT))
         else:
             options = [(letter, COST_LOOKALIKE) for letter in LOOKALIKES.get(char, "")]
             options += [("", COST_SEPARATOR)] if char in SEPARATORS else []
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        previous = previous if char == " " else char
+        following: dict[tuple[int, int, str | None], tuple[float, tuple]] = {}
+        for (a, b, begun), (score, text) in paths.items():
             for letter, cost in options:
                 s = _symbol(letter) if letter else b
-                state = (b, s) if letter else (a, b)
-                value = score - cost + (letters[a, b, s] if letter else 0.0)
+                state, value = (a, b, begun), score - cost
+                if letter:
+                    if letter == " ":  # any letter may stand alone, as it is written so
+                        value += max(letters[a, b, s], -COST_SINGLE if b and not a else -np.inf) + weights.get(f"{begun}$", 0.0)
+                        state = (b, s, "" if starts else None)
+                    else:
+                        longer = None if begun is None else begun + letter
+                        value += letters[a, b, s] + weights.get(longer, 0.0)
+                        state = (b, s, longer if longer in starts else None)
                 if state not in following or value > following[state][0]:
-                    following[state] = (value, text + letter)
+                    following[state] = (value, (text, letter) if letter else text)
         if not following:
             return word
         paths = following
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    ends = ((score + letters[a, b, 0] + weights.get(f"{begun}$", 0.0), text) for (a, b, begun), (score, text) in paths.items())
+    text, restored = max(ends, key=lambda end: end[0])[1], []
+    while text:
+        text, letter = text
+        restored.append(letter)
+    return "".join(reversed(restored))
 
 
 def plain_words(word: str, letters: np.ndarray) -> list[str]:
@@ -105,7 +125,7 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in (4, 5, 6) if len(word) > n] + [word + "$"]
 
 
-def spelled_out(names: list[str], codes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, str]]:
+def spelled_out(names: list[str], codes: np.ndarray, bounds: np.ndarray, model: ToxicityModel) -> list[tuple[int, str]]:
     """(document, word) for words written as single letters with spaces between."""
     single = np.fromiter((len(b := w.strip(EDGES)) == 1 and (b.isalpha() or b in LOOKALIKES) for w in names), bool, len(names))
     flags = np.concatenate([[False], single[codes], [False]])
@@ -116,7 +136,8 @@ def spelled_out(names: list[str], codes: np.ndarray, bounds: np.ndarray) -> list
         while start < end:  # a run of letters may go on into the next text
             stop = min(end, int(bounds[first + 1]))
             if stop - start >= SPELLED_OUT:
-                found.append((first, "".join(names[c].strip(EDGES) for c in codes[start:stop])))
+                run = restore(" ".join(names[c].strip(EDGES) for c in codes[start:stop]), model.letters, model.weights)
+                found += [(first, word) for word in dict.fromkeys(run.split()) if len(word) > 1]
             start, first = stop, first + 1
     return found
 
@@ -154,7 +175,7 @@ class ToxicityModel:
         weights = self.word_weights[rows][codes]
         strong = np.flatnonzero(weights > 0)
         doc = np.searchsorted(bounds, strong, "right") - 1
-        extra = spelled_out(names, codes, bounds)
+        extra = spelled_out(names, codes, bounds, self)
         doc = np.concatenate([doc, np.array([d for d, _ in extra], np.int64)])
         code = np.concatenate([codes[strong], len(names) + np.arange(len(extra))])
         weight = np.concatenate([weights[strong], np.array([self.weigh(w) for _, w in extra])])

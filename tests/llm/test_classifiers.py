@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -51,7 +52,7 @@ def test_toxicity_of_held_out_documents(spark, sf001, toxicity_model):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in rows) >= 0.95 * len(rows)
 
 
-@pytest.mark.parametrize("disguise", ["1d10t", "i.d.i.o.t", "idiooot", "!diot", "id!ot!!", "IDIOT"])
+@pytest.mark.parametrize("disguise", ["1d10t", "i.d.i.o.t", "idiooot", "!diot", "id!ot!!", "IDIOT", "idioot"])
 def test_disguised_words_are_restored(toxicity_model, disguise):
     assert "idiot" in toxicity.plain_words(disguise, toxicity_model.letters)
 
@@ -62,6 +63,19 @@ def test_toxicity_of_odd_texts(documents, toxicity_model):
     assert scores[0] == scores[1] == scores[2] == scores[5] < 0.5 < min(scores[3], scores[4])
 
 
+@pytest.mark.parametrize("run", ["you are a m o r o n", "I m o r o n", "y i d i o t", "à i d i o t", "m o r o n s a n d"])
+def test_spaced_words_are_found_after_single_letters(documents, toxicity_model, run):
+    scored = toxicity.score_toxicity(documents([run, "a b c d e f"]), toxicity_model).orderBy("doc_id").collect()
+    plain = toxicity.score_toxicity(documents(["moron" if "m o" in run else "idiot"]), toxicity_model).first()
+    assert scored[0].score >= plain.score > scored[1].score
+
+
+def test_spaced_words_of_three_letters_are_found():
+    letters = np.log(np.full((toxicity.SYMBOLS,) * 3, 1 / toxicity.SYMBOLS))
+    model = toxicity.ToxicityModel(letters, {"oaf$": 3.0})
+    assert model.strongest(pa.array(["you o a f", "o a k"]))[:, 0].tolist() == [3.0, 0.0]
+
+
 @given(st.text(alphabet="ab.@-_+ é", max_size=30))
 def test_addresses_equal_the_pattern(text):
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
