@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,20 @@ KEY_SHAPE = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|(?=.*[0-9])(?=.*[a-f])[0-9a-f
 PLAIN_NUMBER = re.compile(r"[0-9]+(?:[.,:/-][0-9]+)*")
 SECRET_WORDS = re.compile(r"pass(?:word|wd|wort|phrase)|pwd|token|secret|api.?key|credential|bearer|contraseña|mot de passe", re.I)
 ORDINARY_WORDS = re.compile(r"licen[sc]e|version|section|chapter|page|figure|table", re.I)
+# What follows a word for secrets, and what is assigned to a name.
+NAMED = re.compile(rf"(?:{SECRET_WORDS.pattern})\w{{0,16}}+[\"'`]?\s{{0,8}}+(?:[=:]|(?:is|ist|es|est)\s)?\s{{0,8}}+([^\s=:]\S*)", re.I)
+ASSIGNED = re.compile(r"[=:](?:(?<=\w[=:])|(?<=\w\s=))\s{0,8}+([^\s=:]\S*)")
+# Each word for secrets has one of these, which are faster to look for.
+HINTS = ("pass", "pwd", "token", "secret", "key", "credential", "bearer", "contraseña")
+# Values known by themselves: passwords that many people use, and ordinary words found after a word for secrets.
+COMMON_PASSWORDS = frozenset("123456 12345678 123456789 password password1 passw0rd qwerty qwerty123 abc123 letmein iloveyou admin welcome monkey dragon sunshine changeme hunter2".split())
+ORDINARY_VALUES = frozenset(
+    "a an and are as at by for from has in is it must not of on or reset the to was were will with you your manager field policy "
+    "true false null none yes no required optional missing invalid expired empty unknown "
+    "de des du el en es est et la las le les los para por que un una und der die das ist ein eine oder von zu".split()
+)
 AROUND = "\"'`()[]{}<>.,;"
+LABELERS = 5
 CONTEXT = 24  # characters before a candidate that the word labeler reads
 
 
@@ -67,7 +82,39 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Values of eight characters or more with a digit in them that may be secrets, outside the spans ``taken``."""
+    """Values that may be secrets, outside the spans ``taken``.
+
+    These are values of eight characters or more with a digit in them, and
+    whatever follows a word for secrets or is assigned to a name.
+    """
+    found = []
+    for start, end in long_values(text):
+        if not any(a < end and start < b for _, a, b in taken):
+            found.append((start, end))
+            yield start, end
+    lowered = text.lower()
+    given = [*NAMED.finditer(text)] if any(hint in lowered for hint in HINTS) else []
+    given += ASSIGNED.finditer(text) if "=" in text or ":" in text else []
+    done = 0
+    busy = sorted([*found, *(span[1:] for span in taken)])
+    ends = [0, *accumulate((end for _, end in busy), max)]
+    for start, end in sorted({trimmed(text, *m.span(1)) for m in given}):
+        if max(done, ends[bisect_left(busy, (end,))]) <= start < end:
+            done = end
+            yield start, end
+
+
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without the quotes, brackets and points around it."""
+    while start < end and text[start] in AROUND:
+        start += 1
+    while end > start and text[end - 1] in AROUND:
+        end -= 1
+    return start, end
+
+
+def long_values(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of values of eight characters or more with a digit in them."""
     done = 0
     for m in DIGITS.finditer(text):
         if m.start() < done:
@@ -78,11 +125,8 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[i
         while end < len(text) and not text[end].isspace():
             end += 1
         done = end
-        while start < end and text[start] in AROUND:
-            start += 1
-        while end > start and text[end - 1] in AROUND:
-            end -= 1
-        if end - start >= 8 and not any(a < end and start < b for _, a, b in taken):
+        start, end = trimmed(text, start, end)
+        if end - start >= 8:
             yield start, end
 
 
@@ -90,11 +134,13 @@ def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     """What each labeler says of a candidate (1 secret, -1 ordinary, 0 nothing), and a measure of its length."""
     value, before = text[start:end], text[max(0, start - CONTEXT) : start]
     shape = 1 if KEY_SHAPE.fullmatch(value) else -1 if PLAIN_NUMBER.fullmatch(value) else 0
-    word = 1 if SECRET_WORDS.search(before) else -1 if ORDINARY_WORDS.search(before) else 0
-    place = 1 if before.rstrip("\"'` ").endswith(("=", ":")) else 0
+    long = len(value) >= 8 and DIGITS.search(value) is not None
+    word = 1 if SECRET_WORDS.search(before) else -1 if ORDINARY_WORDS.search(before) or not long else 0
+    place = 1 if before.rstrip("\"'` ").endswith(("=", ":", " is", " ist", " es", " est")) else 0 if long else -1
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
-    mixture = 1 if switches >= 4 and len(value) >= 16 else -1 if switches < 2 else 0
-    return shape, word, place, mixture, min(len(value).bit_length(), 8)
+    mixture = 1 if switches >= 4 and len(value) >= 16 else -1 if switches < 2 and long else 0
+    known = 1 if value.lower() in COMMON_PASSWORDS else -1 if value.lower() in ORDINARY_VALUES else 0
+    return shape, word, place, mixture, known, min(len(value).bit_length(), 8)
 
 
 @dataclass
@@ -106,8 +152,8 @@ class SecretModel:
 
     @staticmethod
     def features(patterns: np.ndarray) -> np.ndarray:
-        said = patterns[:, :4]
-        return np.column_stack([np.ones(len(patterns)), said == 1, said == -1, patterns[:, 4] / 8])
+        said = patterns[:, :LABELERS]
+        return np.column_stack([np.ones(len(patterns)), said == 1, said == -1, patterns[:, LABELERS] / 8])
 
     def chances(self, patterns: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(patterns) @ self.weights, -30, 30)))
@@ -119,9 +165,10 @@ def fit_secret_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
     Expectation-maximisation starts from the majority vote; each labeler has
     its own chances of saying yes or no about a secret and about an ordinary
     value, and silence says nothing. The classifier learns from the resulting
-    chances.
+    chances, and as much from every possible combination of votes, judged by
+    its majority, so that it also has a say on those that no text shows.
     """
-    said = patterns[:, :4]
+    said = patterns[:, :LABELERS]
     chance = 1 / (1 + np.exp(-1.5 * said.sum(axis=1) + 0.5))
     for _ in range(rounds):
         prior = (counts @ chance + 1) / (counts.sum() + 2)
@@ -134,19 +181,22 @@ def fit_secret_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
             agree = counts @ (chance * (votes_of == 1) + (1 - chance) * (votes_of == -1))
             right.append(agree / max(counts @ (votes_of != 0), 1e-9))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    every = np.array([(*said, length) for said in product((-1, 0, 1), repeat=LABELERS) for length in (2, 4, 6)])
+    patterns, chance = np.vstack([patterns, every]), np.append(chance, 1 / (1 + np.exp(-1.5 * every[:, :LABELERS].sum(axis=1) + 0.5)))
+    counts = np.append(counts, np.full(len(every), counts.sum() / len(every)))
     x, share = SecretModel.features(patterns), counts / max(counts.sum(), 1)
     weights = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         bend = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(weights))
         weights += np.linalg.solve(bend, x.T @ (share * (chance - p)) - 1e-3 * weights)
-    return SecretModel(weights, dict(zip(("shape", "word", "place", "mixture"), right)))
+    return SecretModel(weights, dict(zip(("shape", "word", "place", "mixture", "known"), right)))
 
 
 def train_secret_model(docs: DataFrame) -> SecretModel:
     """Learn to tell secrets from the candidates in all texts of ``docs`` (doc_id, text), without labels.
 
-    The executors count the patterns of votes; there are at most 81 times 9
+    The executors count the patterns of votes; there are at most 243 times 9
     of them, and only their sums reach the driver. Without any candidate the
     model finds nothing.
     """
@@ -161,7 +211,7 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
 
     counted = text_rows(docs).mapInArrow(count, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
     if not counted:
-        return SecretModel(np.array([-9.0] + [0.0] * 9), {})
+        return SecretModel(np.array([-9.0] + [0.0] * (2 * LABELERS + 1)), {})
     return fit_secret_model(np.array([r.votes for r in counted]), np.array([float(r.n) for r in counted]))
 
 

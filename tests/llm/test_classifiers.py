@@ -105,3 +105,15 @@ def test_private_data_of_odd_texts(documents):
     masked = {r.doc_id: r.text for r in mask_private_data(docs, model).collect()}
     assert masked[0] is None and masked[2] == "é <email>, 10.0.0.256 <ip>" and masked[6] == "we saw password=<secret> here"
     assert train_secret_model(docs.limit(0)).accuracy == {}
+
+
+def test_secrets_without_digits_and_short_ones(documents):
+    # None of these belongs to anyone.
+    long = [f"we saw password={'%018x' % (7**20 + i)} here" for i in range(30)] + [f"on {i}2345678 we" for i in range(1, 9)]
+    secret = {"password=correct-horse-battery": "correct-horse-battery", "pwd=abc123": "abc123", "the password is tulip": "tulip", "secret: 'opensesame'": "opensesame"}
+    ordinary = ["mode=fast", "note: remember this", "a password reset", "the token ring", "at 10:30"]
+    texts = [*secret, *ordinary, *long]
+    found = find_private_data(documents(texts), train_secret_model(documents(long))).orderBy("doc_id").collect()
+    values = [[texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found]
+    assert values[: len(secret)] == [[value] for value in secret.values()]
+    assert values[len(secret) : len(secret) + len(ordinary)] == [[]] * len(ordinary)
