@@ -16,7 +16,6 @@ from shopstream.llm.text import CACHE_WORDS, blocks, dealt, keep_where, text_row
 
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
 SPACE = "▁"
-LONGEST_PIECE = 8
 # Longer runs of letters are scored in stretches of this length.
 LONGEST_RUN = 32
 UNDETERMINED = "und"
@@ -26,7 +25,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 def letter_pieces(vocabulary: Iterable[str]) -> list[str]:
     """The lower-case pieces of a public vocabulary that consist of letters, after a space or not."""
     lowered = {piece.lower() for piece in vocabulary}
-    return sorted(p for p in lowered if len(p) <= LONGEST_PIECE and p.removeprefix(SPACE).isalpha())
+    return sorted(p for p in lowered if p.removeprefix(SPACE).isalpha())
 
 
 def letter_runs(word: str) -> list[str]:
@@ -39,33 +38,37 @@ class Lattice:
     """All ways to write words as pieces, for many words of one length at a time."""
 
     def __init__(self, pieces: list[str]):
-        keys = np.array([self._key(np.array([list(map(ord, p))], np.uint64)) for p in pieces]).ravel()
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        found: dict[int, int] = {}  # the piece, or -1 for what only starts one
+        for i, piece in enumerate(pieces):
+            key = 0
+            for char in piece:
+                key = (key * int(_BASE) + ord(char)) % 2**64
+                found.setdefault(key, -1)
+            found[key] = i
+        self.keys = np.array(sorted(found), np.uint64)
+        self.pieces = np.array([found[key] for key in sorted(found)], np.int64)
         self.unknown = len(pieces)  # stands for one letter that is no piece
 
-    @staticmethod
-    def _key(chars: np.ndarray) -> np.ndarray:
-        key = np.zeros(len(chars), np.uint64)
-        for column in chars.T:
-            key = key * _BASE + column
-        return key
-
     def edges(self, group: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
         """(start, end, piece of each word or -1) for all stretches that are a piece in some word."""
         n = group.dtype.itemsize // 4
         chars = group.view(np.uint32).reshape(len(group), n).astype(np.uint64)
         found = []
         for start in range(n):
-            key = np.zeros(len(group), np.uint64)
-            for end in range(start + 1, min(n, start + LONGEST_PIECE) + 1):
-                key = key * _BASE + chars[:, end - 1]
+            key, rows = np.zeros(len(group), np.uint64), np.arange(len(group))
+            for end in range(start + 1, n + 1):
+                key = key * _BASE + chars[rows, end - 1]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                piece = np.where(self.keys[at] == key, self.order[at], -1)
+                going = self.keys[at] == key  # words in which a piece may still end further on
+                key, rows = key[going], rows[going]
+                piece = np.full(len(group), -1)
+                piece[rows] = self.pieces[at[going]]
                 if end == start + 1:
                     piece[piece < 0] = self.unknown
                 if (piece >= 0).any():
                     found.append((start, end, piece))
+                if not len(rows):
+                    break
         return found
 
     @staticmethod

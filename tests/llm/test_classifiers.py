@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopstream.llm import jobs, toxicity
-from shopstream.llm.language import Lattice, identify_language, train_language_model
+from shopstream.llm.language import Lattice, identify_language, letter_pieces, train_language_model
 from shopstream.llm.private_data import emails, find_private_data, mask_private_data, pattern_spans, train_secret_model
 from shopstream.sources.tables import read_table
 
@@ -26,6 +26,14 @@ def test_all_segmentations_are_summed():
     assert np.isclose(counts @ [1, 1, 2, 2, 1], 3)
 
 
+def test_long_pieces_count():
+    pieces = letter_pieces(["▁Information", "▁info", "x1", *"▁abcdefghijklmnopqrstuvwxyz"])
+    assert "▁information" in pieces
+    chances = np.full((len(pieces) + 1, 1), 1e-3)
+    chances[pieces.index("▁information")] = 0.5
+    assert np.isclose(np.exp(Lattice(pieces).log_chances(["▁information"], chances))[0, 0], 0.5)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = jobs.identify_document_languages(spark, sf001).join(read_table(spark, sf001, "documents"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
