@@ -124,6 +124,7 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     shape = "query_id long, vec_id long, score double"
     vectors, queries = spread(usable(vectors, zero=False)), usable(queries, zero=False)
+    vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))  # copies would fill a leaf's nearest places
     total = vectors.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

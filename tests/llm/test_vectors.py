@@ -58,6 +58,13 @@ def test_neighbours_are_found(vectors, rows):
     assert hits >= 0.9 * len(found)
 
 
+def test_copies_of_one_vector_take_one_place(spark):
+    rows = [(0, [0.0, 1.0])] + [(1, [0.0, 1.1])] * 20 + [(i, [0.0, float(i)]) for i in range(2, 15)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
 def test_searches_of_an_empty_table(vectors):
     empty = vectors.limit(0)
     assert nearest_neighbours(empty, empty).count() == top_inner_products(empty, empty).count() == 0
