@@ -24,6 +24,7 @@ from shopstream.llm.packing import pack_sequences
 from shopstream.llm.pieces import encode_and_decode
 from shopstream.llm.private_data import KINDS, find_private_data, train_secret_model
 from shopstream.llm.quality import score_quality
+from shopstream.llm.repeats import remove_repeats
 from shopstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from shopstream.sources.tables import read_table
 
@@ -133,3 +134,9 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of word 5-grams and the group of near copies it belongs to."""
     return near_copies(spark, read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take passages of 20 words or more that stand earlier too out of all documents; a checksum of what is left."""
+    rest = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

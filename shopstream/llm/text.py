@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from shopstream.sources.tables import spread
 BLOCK_BYTES = 4 << 20
 # Distinct words kept between blocks before a task starts afresh.
 CACHE_WORDS = 300_000
+# Bytes from which on a word is hashed apart from the others.
+LONG_WORD = 64
 
 
 def dealt(docs: DataFrame) -> DataFrame:
@@ -124,3 +127,48 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     )
     return large.cast(pa.binary())
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit hashes, so that sums of them can be hashed on."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(32))
+
+
+def hash_words(dictionary: pa.StringArray) -> np.ndarray:
+    """64-bit hashes of words, taken in eight bytes at a time."""
+    if not len(dictionary):
+        return np.zeros(0, np.uint64)
+    ends = np.frombuffer(dictionary.buffers()[1], np.int32)[dictionary.offset : dictionary.offset + len(dictionary) + 1].astype(np.int64)
+    starts, lengths = ends[:-1], np.diff(ends)
+    data = np.concatenate([np.frombuffer(dictionary.buffers()[2], np.uint8, int(ends[-1])), np.zeros(8, np.uint8)])
+    hashed = mix(lengths.astype(np.uint64) + np.uint64(1))
+    for at in range(0, min(int(lengths.max()), LONG_WORD), 8):
+        own = np.flatnonzero(lengths > at)
+        part = data[(starts[own] + at)[:, None] + np.arange(8)]
+        part[np.arange(8) >= (lengths[own] - at)[:, None]] = 0
+        hashed[own] = mix(hashed[own] * np.uint64(31) + part.view(np.uint64).ravel())
+    long = np.flatnonzero(lengths > LONG_WORD)
+    if len(long):
+        hashed[long] = pd.util.hash_array(np.array(dictionary.take(pa.array(long)).to_pylist(), dtype=object), categorize=False)
+    return hashed
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on, which Spark compresses better."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def steps(values: np.ndarray) -> bytes:
+    """Ascending 64-bit hashes as the bytes of the steps between them."""
+    return planes(np.diff(values, prepend=np.uint64(0)))
+
+
+def from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
