@@ -55,7 +55,7 @@ def test_the_rest_equals_a_search_through_all_windows(spark, monkeypatch, block)
 def test_repeated_rows_and_null_ids(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(passage, None), (passage, 1), (passage, 1), (None, None)], "text string, doc_id long")
-    found = repeats.remove_repeats(docs).orderBy(F.col("doc_id").asc_nulls_first(), "n_removed").collect()
+    found = repeats.remove_repeats(docs).orderBy(F.col("doc_id").asc_nulls_first(), "n_words").collect()
     assert [(r.doc_id, r.n_words, r.n_removed) for r in found] == [(None, 0, 0), (None, 30, 0), (1, 30, 30), (1, 30, 30)]
 
 
