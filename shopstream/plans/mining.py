@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators.baskets import most_similar
 from shopstream.operators.itemsets import association_rules, frequent_itemsets, order_items
 from shopstream.operators.measures import distinct_orders
 from shopstream.operators.shares import total_orders
@@ -50,3 +51,16 @@ def trend_association_rules(
     checkpoint_root(spark)
     frequent = frequent_itemsets(items, width, min_share, n).checkpoint(eager=True)
     return association_rules(frequent, n, min_confidence, min_lift)
+
+
+def products_also_bought(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """For each product, those whose paying customers overlap most with its own."""
+    paid = read_table(spark, tables_dir, "sale_ledger").where("payment_txn_success")
+    found = most_similar(spark, paid.select("customer_id", "product_id"), "product_id", "customer_id", top)
+    return found.select(
+        F.col("a").alias("product_id"),
+        F.col("b").alias("other_product_id"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("common").alias("common_customers"),
+        "similarity",
+    )
