@@ -42,9 +42,8 @@ def latest_before(rows: DataFrame, history: DataFrame, group: str, row_id: str,
     sooner = Window.partitionBy(*keys).orderBy(F.unix_micros(time)).rangeBetween(Window.unboundedPreceding, -1)
     both = own.unionByName(asked).withColumn("_found", F.when(F.col(time).isNotNull(), F.max("_here").over(sooner)))
     both = both.where(F.col("_row").isNotNull()).join(before, keys, "left")
-    latest = F.coalesce("_found", "_before")
-    latest = F.struct(latest["_entry"].alias("entry"), F.coalesce(latest["_previous"], F.col("_before._entry")).alias("previous"))
-    both = both.withColumn("_latest", latest)
-    is_own = F.col(f"_latest.entry.{row_id}") == F.col(f"_row.{row_id}")
-    last = F.when(F.coalesce(is_own, F.lit(False)), F.col("_latest.previous")).otherwise(F.col("_latest.entry"))
-    return both.select("_row.*", last.alias("last"))
+    same_day = F.col("_found").isNotNull()
+    latest = F.when(same_day, F.col("_found._entry")).otherwise(F.col("_before._entry"))
+    second = F.when(same_day, F.coalesce("_found._previous", "_before._entry")).otherwise(F.col("_before._previous"))
+    is_own = F.coalesce(latest[row_id] == F.col(f"_row.{row_id}"), F.lit(False))
+    return both.select("_row.*", F.when(is_own, second).otherwise(latest).alias("last"))

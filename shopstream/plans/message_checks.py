@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import utc_date
 from shopstream.functions.messages import field_kind, is_json_object, parse_payload
+from shopstream.operators.asof import latest_before
 from shopstream.operators.codec import (
     decode_messages,
     earliest_copy,
@@ -182,3 +183,13 @@ def ledger_message_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("order_id", differing.alias("fields"))
         .where(F.size("fields") > 0)
     )
+
+
+def price_as_of_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incoming order with the stored sale of its product that came last before it, and the change in price."""
+    orders = ingested_orders(spark, tables_dir).select("order_id", "product_id", "time", "price")
+    sales = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), ["product_id", "time", "price"])
+    found = latest_before(orders, sales, "product_id", "order_id", "time", "price")
+    last = [F.col(f"last.{name}").alias(f"last_{name}") for name in ("order_id", "time", "price")]
+    change = (F.col("price") - F.col("last.price")).cast("decimal(13,2)").alias("change")
+    return found.select(*orders.columns, *last, change)

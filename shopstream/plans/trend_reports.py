@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.calendar import iso_week_start, month_start, utc_date
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.measures import MEASURE_INPUTS, distinct_orders, passed_value
+from shopstream.operators.significance import significant_pairs
 from shopstream.operators.trends import (
     all_ordered_pairs,
     locate_trends,
@@ -265,3 +266,14 @@ def rule_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
         week_share.cast("double").alias("week_share"),
         F.try_divide(share, week_share).cast("double").alias("lift"),
     )
+
+
+def significant_trends(spark: SparkSession, tables_dir: str, false_share: float = 0.05) -> DataFrame:
+    """Pairs of country, category, payment type and outcome that occur together more often than chance explains.
+
+    About ``false_share`` of the pairs listed are there by chance, at most.
+    """
+    attributes = ["country", "product_category", "payment_type"]
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), [*attributes, "payment_txn_success"])
+    orders = orders.withColumn("outcome", outcome_label(F.col("payment_txn_success")))
+    return significant_pairs(orders, [*attributes, "outcome"], false_share)
