@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.calendar import epoch_day
 from shopstream.operators.baskets import most_similar
 from shopstream.operators.itemsets import association_rules, frequent_itemsets, order_items
 from shopstream.operators.measures import distinct_orders
@@ -64,3 +66,26 @@ def products_also_bought(spark: SparkSession, tables_dir: str, top: int = 5) ->
         F.col("common").alias("common_customers"),
         "similarity",
     )
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Product categories that at least ``min_share`` of the customers bought one after another, on later days each.
+
+    A customer is one list of days with the categories bought then, so how
+    many orders they placed makes no difference. Days are looked for in
+    patterns of any length.
+    """
+    paid = read_table(spark, tables_dir, "sale_ledger").where("payment_txn_success and time is not null")
+    days = paid.select("customer_id", epoch_day(F.col("time")).alias("day"), "product_category").distinct()
+    days = days.groupBy("customer_id", "day").agg(F.collect_set("product_category").alias("bought"))
+    listed = days.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("day", "bought"))).alias("days"))
+    checkpoint_root(spark)
+    customers = listed.select(F.col("days.bought").alias("sequence")).checkpoint(eager=True)
+    total = customers.count()
+    if not total:
+        return spark.createDataFrame([], "sequence array<string>, customers bigint, share double")
+    # The search rounds the least number of customers up; a little less keeps those at the bound.
+    search = PrefixSpan(minSupport=min_share * (1 - 1e-9), maxPatternLength=2**31 - 1)
+    found = search.findFrequentSequentialPatterns(customers).where(F.forall("sequence", lambda day: F.size(day) == 1))
+    share = F.col("freq") / F.lit(total)
+    return found.select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("customers"), share.alias("share")).where(F.col("share") >= min_share)
