@@ -43,9 +43,15 @@ def write_quality_split(tagged: DataFrame, out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/is_clean=true", f"{out_dir}/is_clean=false"
 
 
-def read_quality_split(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def _read_tagged(spark: SparkSession, out_dir: str, tagged: DataFrame | None = None) -> DataFrame:
+    """What ``write_quality_split`` wrote; where that may be no row, and so no file, ``tagged`` tells the columns."""
+    reader = spark.read if tagged is None else spark.read.schema(tagged.withColumn("is_clean", F.lit("")).schema)
+    return reader.parquet(out_dir)
+
+
+def read_quality_split(spark: SparkSession, out_dir: str, tagged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The clean and the rejected rows written by ``write_quality_split``."""
-    both = spark.read.parquet(out_dir)
+    both = _read_tagged(spark, out_dir, tagged)
     is_clean = F.col("is_clean").cast("string") == "true"
     clean = both.where(is_clean).drop("is_clean", "broken_rules")
     rejected = both.where(~is_clean).drop("is_clean")
@@ -61,10 +67,10 @@ def check_sale_quality(
     rule lists of the written rows.
     """
     out_dir = out_dir or scratch_path(spark, "quality")
-    orders = distinct_orders(_ledger(spark, tables_dir), SALE_COLUMNS)
-    write_quality_split(tag_quality(orders), out_dir)
+    tagged = tag_quality(distinct_orders(_ledger(spark, tables_dir), SALE_COLUMNS))
+    write_quality_split(tagged, out_dir)
     names = [name for name, _ in ledger_rule_tests()]
-    written = spark.read.parquet(out_dir).select("broken_rules")
+    written = _read_tagged(spark, out_dir, tagged).select("broken_rules")
     counted = written.agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in names],
@@ -360,5 +366,6 @@ def clean_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out_dir = out_dir or scratch_path(spark, "clean-sales")
     orders = distinct_orders(_ledger(spark, tables_dir), SALE_COLUMNS)
     repaired = repair_sales(orders, read_table(spark, tables_dir, "product_master"))
-    write_quality_split(tag_quality(repaired), out_dir)
-    return read_quality_split(spark, out_dir)[0]
+    tagged = tag_quality(repaired)
+    write_quality_split(tagged, out_dir)
+    return read_quality_split(spark, out_dir, tagged)[0]
