@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import components, saved
-from shopstream.llm.text import binaries, blocks, text_rows, words
+from shopstream.llm.text import binaries, blocks, from_planes, from_steps, hash_words, mix, planes, steps, text_rows, words
 
 WORDS = 5
 # N-grams of one fragment, on average, and documents of one batch at most.
@@ -30,24 +29,17 @@ POSTINGS = "fragment long, batch long, ngrams binary, docs binary, doc_ids array
 RANKED = "batch long, ngrams binary, docs binary, ranks binary, doc_ids array<long>, sizes array<long>"
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(32))
-
-
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed n-grams of each text, as (n-gram, place of its text), ordered by n-gram.
 
     A text with fewer than ``WORDS`` words has the whole of it as its only one.
     """
     dictionary, codes, bounds = words(pc.ascii_lower(texts))
-    names = np.array(dictionary.to_pylist(), dtype=object)
-    hashed = pd.util.hash_array(names, categorize=False)[codes] if len(codes) else np.zeros(0, np.uint64)
+    hashed = hash_words(dictionary)[codes]
     counts = np.diff(bounds)
     grams = np.zeros(max(0, len(hashed) - WORDS + 1), np.uint64)
     for k in range(WORDS if len(grams) else 0):
-        grams = _mix(grams * np.uint64(31) + hashed[k : len(grams) + k])
+        grams = mix(grams * np.uint64(31) + hashed[k : len(grams) + k])
     full = np.maximum(counts - WORDS + 1, 0)
     starts = np.repeat(bounds[:-1] - np.cumsum(full) + full, full) + np.arange(full.sum())
     grams, docs = grams[starts], np.repeat(np.arange(len(texts)), full)
@@ -55,7 +47,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole = np.full(len(short), 7, np.uint64)
     for k in range(WORDS - 1):
         longer = counts[short] > k
-        whole[longer] = _mix(whole[longer] * np.uint64(37) + hashed[bounds[short[longer]] + k])
+        whole[longer] = mix(whole[longer] * np.uint64(37) + hashed[bounds[short[longer]] + k])
     grams, docs = np.concatenate([grams, whole]), np.concatenate([docs, short])
     order = np.argsort(grams, kind="stable")
     grams, docs = grams[order], docs[order]
@@ -103,25 +95,25 @@ def shared_ngrams(docs: DataFrame) -> DataFrame:
             common = lengths >= COMMON
             if common.any():
                 many = np.repeat(common, lengths)
-                found.append((own, number, grams[many].tobytes(), docs[many].tobytes(), None, None))
+                found.append((own, number, steps(grams[many]), planes(docs[many]), None, None))
                 first = np.zeros(len(grams), bool)
                 first[starts[common]] = True
                 docs = np.where(many, ANNOUNCED, docs)[first | ~many]
                 grams = grams[first | ~many]
             cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-            found += [(k, number, grams[a:b].tobytes(), docs[a:b].tobytes(), None, None) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            found += [(k, number, steps(grams[a:b]), planes(docs[a:b]), None, None) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield _batch_rows(found)
             number += 1
 
     def rank(key: tuple, table: pa.Table) -> pa.Table:
         table = table.drop_columns("fragment")
-        parts = [np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()]
+        parts = [from_steps(x) for x in table["ngrams"].to_pylist()]
         sizes = np.array([len(part) for part in parts])
         if key[0].as_py() >= fragments:
             ranks = [bytes([COMMON_RANK]) * n for n in sizes.tolist()]
             return table.add_column(3, "ranks", pa.array(ranks, pa.binary()))
         grams = np.concatenate(parts)
-        docs = np.concatenate([np.frombuffer(x, np.uint16) for x in table["docs"].to_pylist()])
+        docs = np.concatenate([from_planes(x, np.uint16) for x in table["docs"].to_pylist()])
         order = np.argsort(grams, kind="stable")
         starts, lengths = _runs(grams[order])
         ranks = np.minimum(lengths, COMMON_RANK - 1)
@@ -130,13 +122,17 @@ def shared_ngrams(docs: DataFrame) -> DataFrame:
         rank_of[order] = np.repeat(ranks, lengths)
         kept = (rank_of > 1) & (docs != ANNOUNCED)
         bounds = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sizes)])]
-        columns = {"batch": table["batch"], "ngrams": binaries(grams[kept], bounds), "docs": binaries(docs[kept], bounds), "ranks": binaries(rank_of[kept], bounds)}
+        grams, docs, cuts = grams[kept], docs[kept], list(zip(bounds, bounds[1:]))
+        packed = {"ngrams": [steps(grams[a:b]) for a, b in cuts], "docs": [planes(docs[a:b]) for a, b in cuts]}
+        columns = {"batch": table["batch"], **{c: pa.array(p, pa.binary()) for c, p in packed.items()}, "ranks": binaries(rank_of[kept], bounds)}
         return pa.table(columns | {"doc_ids": table["doc_ids"], "sizes": table["sizes"]}).filter(pa.array(np.diff(bounds) > 0))
 
     def gather(table: pa.Table) -> pa.Table:
         lists = table.filter(pc.is_valid(table["doc_ids"]))
         ids, sizes = lists["doc_ids"].combine_chunks().flatten(), np.asarray(lists["sizes"].combine_chunks().flatten())
-        grams, docs, ranks = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("ngrams", np.int64), ("docs", np.uint16), ("ranks", np.uint8)))
+        grams = np.concatenate([np.zeros(0, np.uint64), *map(from_steps, table["ngrams"].to_pylist())]).view(np.int64)
+        docs = np.concatenate([np.zeros(0, np.uint16), *(from_planes(x, np.uint16) for x in table["docs"].to_pylist())])
+        ranks = np.frombuffer(b"".join(table["ranks"].to_pylist()), np.uint8)
         shared = np.bincount(docs, minlength=len(sizes))
         linked = (4 * shared >= 3 * sizes) & (sizes > 0)
         kept = linked[docs]
