@@ -32,9 +32,10 @@ KEY_SHAPE = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|(?=.*[0-9])(?=.*[a-f])[0-9a-f
 PLAIN_NUMBER = re.compile(r"[0-9]+(?:[.,:/-][0-9]+)*")
 SECRET_WORDS = re.compile(r"pass(?:word|wd|wort|phrase)|pwd|token|secret|api.?key|credential|bearer|contraseña|mot de passe", re.I)
 ORDINARY_WORDS = re.compile(r"licen[sc]e|version|section|chapter|page|figure|table", re.I)
-# What follows a word for secrets, and what is assigned to a name.
-NAMED = re.compile(rf"(?:{SECRET_WORDS.pattern})\w{{0,16}}+[\"'`]?\s{{0,8}}+(?:[=:]|(?:is|ist|es|est)\s)?\s{{0,8}}+([^\s=:]\S*)", re.I)
-ASSIGNED = re.compile(r"[=:](?:(?<=\w[=:])|(?<=\w\s=))\s{0,8}+([^\s=:]\S*)")
+# What follows the end of a word for secrets, and what is assigned to a name.
+WORD_END = re.compile(r"\w*+")
+NAMED = re.compile(r"[\"'`]?\s*+(?:[=:]|(?:is|ist|es|est)\s)?\s*+([^\s=:]\S*)", re.I)
+ASSIGNED = re.compile(r"[=:](?:(?<=\w[=:])|(?<=\w\s=))\s*+([^\s=:]\S*)")
 # Each word for secrets has one of these, which are faster to look for.
 HINTS = ("pass", "pwd", "token", "secret", "key", "credential", "bearer", "contraseña")
 # Values known by themselves: passwords that many people use, and ordinary words found after a word for secrets.
@@ -87,21 +88,37 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[i
     These are values of eight characters or more with a digit in them, and
     whatever follows a word for secrets or is assigned to a name.
     """
-    found = []
-    for start, end in long_values(text):
-        if not any(a < end and start < b for _, a, b in taken):
-            found.append((start, end))
-            yield start, end
+    busy = [span[1:] for span in taken]
+    long = outside(long_values(text), busy)
+    yield from long
     lowered = text.lower()
-    given = [*NAMED.finditer(text)] if any(hint in lowered for hint in HINTS) else []
-    given += ASSIGNED.finditer(text) if "=" in text or ":" in text else []
-    done = 0
-    busy = sorted([*found, *(span[1:] for span in taken)])
+    given = [*named_values(text)] if any(hint in lowered for hint in HINTS) else []
+    given += (m.span(1) for m in ASSIGNED.finditer(text)) if "=" in text or ":" in text else []
+    yield from outside(sorted({trimmed(text, *span) for span in given}), [*busy, *long])
+
+
+def outside(spans: Iterable[tuple[int, int]], busy: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans, given in order, that overlap neither ``busy`` ones nor one chosen before."""
+    busy = sorted(busy)
     ends = [0, *accumulate((end for _, end in busy), max)]
-    for start, end in sorted({trimmed(text, *m.span(1)) for m in given}):
+    chosen, done = [], 0
+    for start, end in spans:
         if max(done, ends[bisect_left(busy, (end,))]) <= start < end:
             done = end
-            yield start, end
+            chosen.append((start, end))
+    return chosen
+
+
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """What follows each word that contains a word for secrets."""
+    done = 0
+    for m in SECRET_WORDS.finditer(text):
+        if m.start() >= done:
+            done = WORD_END.match(text, m.end()).end()
+            value = NAMED.match(text, done)
+            if value:
+                done = value.end()
+                yield value.span(1)
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -218,7 +235,7 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
 def private_spans(text: str, model: SecretModel) -> list[tuple[str, int, int]]:
     """All spans of a text by kind, in the order of ``KINDS``, then by start."""
     found = pattern_spans(text)
-    possible = list(candidates(text, found))
+    possible = sorted(candidates(text, found))
     if possible:
         chances = model.chances(np.array([votes(text, *span) for span in possible]))
         found += [("secret", *span) for span, p in zip(possible, chances) if p >= 0.5]

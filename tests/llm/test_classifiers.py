@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopstream.llm import jobs, toxicity
+from shopstream.llm import jobs, private_data, toxicity
 from shopstream.llm.language import Lattice, identify_language, letter_pieces, train_language_model
 from shopstream.llm.private_data import emails, find_private_data, mask_private_data, pattern_spans, train_secret_model
 from shopstream.sources.tables import read_table
@@ -125,3 +126,20 @@ def test_secrets_without_digits_and_short_ones(documents):
     values = [[texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found]
     assert values[: len(secret)] == [[value] for value in secret.values()]
     assert values[len(secret) : len(secret) + len(ordinary)] == [[]] * len(ordinary)
+
+
+def test_spans_of_secrets_are_in_order_and_long_logs_take_little_longer():
+    # The secrets are made up for the test.
+    model = private_data.SecretModel(np.array([9.0] + [0.0] * (2 * private_data.LABELERS + 1)), {})
+    text = "pwd=tulip and token=0123456789abcdef01, password" + "s" * 40 + " " * 30 + "= rose"
+    spans = private_data.private_spans(text, model)
+    assert [text[start:end] for _, start, end in spans] == ["tulip", "0123456789abcdef01", "rose"]
+    line = "10:30:01 from 10.0.0.1 id=4f5a6b7c8d session 12345678 done, password reset\n"
+
+    def seconds(lines: int) -> float:
+        start = time.process_time()
+        private_data.private_spans(line * lines, model)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 40 * max(seconds(1_000), 0.01)
