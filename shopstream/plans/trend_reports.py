@@ -13,9 +13,11 @@ from shopstream.operators.measures import MEASURE_INPUTS, distinct_orders, passe
 from shopstream.operators.significance import significant_pairs
 from shopstream.operators.trends import (
     all_ordered_pairs,
+    change_points,
+    lifts_of,
     locate_trends,
     outcome_label,
-    pair_lifts,
+    pair_counts,
 )
 from shopstream.operators.rules import validate_rules
 from shopstream.schema import AMOUNT_TYPE
@@ -130,10 +132,10 @@ def monthly_lift_drift(spark: SparkSession, tables_dir: str, min_support: int =
         )
     )
     pair = [("country", "product_category")]
-    monthly = pair_lifts(orders, pair, by=["month"]).where(F.col("n_ab") >= min_support)
-    overall = pair_lifts(orders, pair).select(
-        "setter_value", "effect_value", F.col("lift").alias("overall_lift")
-    )
+    counts = pair_counts(orders, pair, ["month"])
+    monthly = lifts_of(counts, ["month"]).where(F.col("n_ab") >= min_support)
+    summed = counts.groupBy("setter", "effect", "setter_value", "effect_value").agg(F.sum("n_ab").alias("n_ab"))
+    overall = lifts_of(summed).select("setter_value", "effect_value", F.col("lift").alias("overall_lift"))
     return monthly.join(overall, ["setter_value", "effect_value"]).select(
         "month",
         F.col("setter_value").alias("country"),
@@ -277,3 +279,11 @@ def significant_trends(spark: SparkSession, tables_dir: str, false_share: float
     orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), [*attributes, "payment_txn_success"])
     orders = orders.withColumn("outcome", outcome_label(F.col("payment_txn_success")))
     return significant_pairs(orders, [*attributes, "outcome"], false_share)
+
+
+def trend_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of sale values, the day on which one's share of the other's orders most likely changed."""
+    orders = _orders(spark, tables_dir, "time", "country", "product_category", "payment_type", "payment_txn_success")
+    dated = orders.where("time is not null").withColumn("day", utc_date(F.col("time")))
+    labelled = dated.withColumn("outcome", outcome_label(F.col("payment_txn_success")))
+    return change_points(labelled, all_ordered_pairs(TREND_ATTRIBUTES))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
+from shopstream.operators.trends import change_points
 from shopstream.plans import reference_sql
 from shopstream.plans import trend_reports as jobs
 
@@ -15,6 +16,7 @@ REPORTS = [
     "monthly_lift_drift",
     "daily_revenue_trend_fit",
     "rule_drift_by_week",
+    "trend_change_points",
 ]
 
 
@@ -52,3 +54,13 @@ def test_weekly_drift_shows_the_ewallet_failure_rule(spark, sf001):
     assert ewallet_fail
     lifts = sorted(r["lift"] for r in ewallet_fail)
     assert lifts[len(lifts) // 2] > 1.3
+
+
+def test_the_day_on_which_a_trend_starts_is_found(spark):
+    """Orders made up for the test: from day 40 on, A buys mostly x; B never changes."""
+    rows = [(d, who, "x" if (who == "A" and d >= 40) == (i > 0) else "y") for d in range(90) for who in "AB" for i in range(4)]
+    orders = spark.createDataFrame(rows, "day int, who string, what string")
+    found = {(r.setter_value, r.effect_value): r for r in change_points(orders, [("who", "what")]).collect()}
+    assert found["A", "x"].change_day == 40
+    assert (found["A", "x"].share_before, found["A", "x"].share_after) == (0.25, 0.75)
+    assert found["B", "x"].score == 0 and found["B", "x"].change_day == 1
