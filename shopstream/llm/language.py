@@ -16,8 +16,9 @@ from shopstream.llm.text import CACHE_WORDS, blocks, dealt, keep_where, text_row
 
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
 SPACE = "▁"
-# Longer runs of letters are scored in stretches of this length.
-LONGEST_RUN = 32
+# Runs up to this length are summed many at a time; longer ones alone, in logarithms, which cannot underflow.
+SHORT_RUN = 33
+STRETCH = 20_000
 UNDETERMINED = "und"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,7 +32,12 @@ def letter_pieces(vocabulary: Iterable[str]) -> list[str]:
 def letter_runs(word: str) -> list[str]:
     """The lower-case runs of letters in a word, each marked as following a space."""
     runs = (run for run in LETTER_RUNS.findall(word.lower()) if any(map(str.isalpha, run)))
-    return [SPACE + run[i : i + LONGEST_RUN] for run in runs for i in range(0, len(run), LONGEST_RUN)]
+    return [SPACE + run for run in runs]
+
+
+def _logs(chances: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(chances)
 
 
 class Lattice:
@@ -48,6 +54,8 @@ class Lattice:
         self.keys = np.array(sorted(found), np.uint64)
         self.pieces = np.array([found[key] for key in sorted(found)], np.int64)
         self.unknown = len(pieces)  # stands for one letter that is no piece
+        self.longest = max(map(len, pieces), default=1)
+        self.powers = np.array([pow(int(_BASE), i, 2**64) for i in range(self.longest)], np.uint64)
 
     def edges(self, group: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
         """(start, end, piece of each word or -1) for all stretches that are a piece in some word."""
@@ -80,10 +88,49 @@ class Lattice:
             total[end] += total[start] * chances[piece]
         return total
 
+    def stretches(self, run: str, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """A run in stretches: the start of each, and per letter the pieces (or -1) that end with it, longest first."""
+        chars = np.frombuffer(run.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        starts = range(0, len(run), STRETCH)
+        for low in reversed(starts) if backwards else starts:
+            ends = np.arange(low + 1, min(low + STRETCH, len(run)) + 1)
+            found, key = np.full((len(ends), self.longest), -1), np.zeros(len(ends), np.uint64)
+            for size in range(1, self.longest + 1):
+                key += chars[ends - size] * self.powers[size - 1]
+                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                found[:, -size] = np.where((self.keys[at] == key) & (ends >= size), self.pieces[at], -1)
+            found[found[:, -1] < 0, -1] = self.unknown
+            yield low, found
+
+    def long_forward(self, run: str, logs: np.ndarray) -> np.ndarray:
+        """Log of the summed chance of each beginning of a run, for each language, after ``longest`` empty rows."""
+        total = np.full((self.longest + len(run) + 1, logs.shape[1]), -np.inf)
+        total[self.longest] = 0
+        for low, found in self.stretches(run):
+            for end, step in enumerate(logs[found], low + 1):
+                total[end + self.longest] = np.logaddexp.reduce(total[end : end + self.longest] + step, axis=0)
+        return total
+
+    def long_expected(self, run: str, count: float, logs: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in ``count`` copies of a run, after one entry for no piece."""
+        left, result = self.long_forward(run, logs)[:, 0], np.zeros(len(logs))
+        right = np.full(len(left), -np.inf)
+        right[-1] = np.log(count) - left[-1]
+        before = np.lib.stride_tricks.sliding_window_view(left, self.longest)
+        for low, found in self.stretches(run, backwards=True):
+            steps = logs[found, 0]
+            for i in reversed(range(len(found))):
+                starts = slice(low + i + 1, low + i + 1 + self.longest)
+                right[starts] = np.logaddexp(right[starts], steps[i] + right[starts.stop])
+            ends = np.arange(low + 1, low + 1 + len(found))
+            shares = np.exp(before[ends] + steps + right[ends + self.longest, None])
+            result += np.bincount(found.ravel() + 1, shares.ravel(), len(logs))
+        return result
+
     def groups(self, runs: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Places and letters of the runs of each length, at most 20,000 together."""
+        """Places and letters of the short runs of each length, at most 20,000 together."""
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-        for n in np.unique(lengths).tolist():
+        for n in np.unique(lengths[lengths <= SHORT_RUN]).tolist():
             places = np.flatnonzero(lengths == n)
             for part in np.array_split(places, -(-len(places) // 20_000)):
                 yield part, np.array([runs[i] for i in part], dtype=f"<U{n}"), n
@@ -94,6 +141,10 @@ class Lattice:
         padded = np.vstack([chances, np.zeros(chances.shape[1])])  # row -1: no piece
         for places, group, n in self.groups(runs):
             result[places] = np.log(self.forward(self.edges(group), padded, len(group), n)[n])
+        logs = _logs(padded)
+        for i, run in enumerate(runs):
+            if len(run) > SHORT_RUN:
+                result[i] = self.long_forward(run, logs)[-1]
         return result
 
     def expected(self, runs: list[str], counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -109,6 +160,10 @@ class Lattice:
                 share = padded[piece, 0] * right[end]
                 right[start] += share
                 result += np.bincount(piece + 1, left[start] * share, len(chances) + 1)[1:]
+        logs = _logs(padded)
+        for run, count in zip(runs, counts):
+            if len(run) > SHORT_RUN:
+                result += self.long_expected(run, count, logs)[1:]
         return result
 
 
@@ -227,7 +282,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns per row ``lang_pred`` and ``score``, its chance among the
     model's languages. A text that is null or has no letters gives ``und``
     with score 0; so does every text if the model knows no language. Ties go
-    to the language first in the alphabet. Other columns are ignored.
+    to the language first in the alphabet. Runs of letters count whole,
+    however long. Repeated rows are judged alike. Other columns are ignored.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

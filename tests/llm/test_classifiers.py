@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import time
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopstream.llm import jobs, private_data, toxicity
+from shopstream.llm import jobs, language, private_data, toxicity
 from shopstream.llm.language import Lattice, identify_language, letter_pieces, train_language_model
 from shopstream.llm.private_data import emails, find_private_data, mask_private_data, pattern_spans, train_secret_model
 from shopstream.sources.tables import read_table
@@ -27,6 +29,27 @@ def test_all_segmentations_are_summed():
     assert np.isclose(counts @ [1, 1, 2, 2, 1], 3)
 
 
+def test_long_runs_are_summed_whole(monkeypatch):
+    pieces = ["a", "b", "ab", "ba", "abba", "aab"]
+    lattice, chances = Lattice(pieces), np.array([[0.3], [0.2], [0.1], [0.1], [0.2], [0.1], [1e-6]])
+    run = "".join(np.random.default_rng(1).choice(list("abc"), 400, p=[0.5, 0.4, 0.1]))
+    exact = [Fraction(1)]
+    for end in range(1, len(run) + 1):
+        ways = {p: Fraction(c) for p, c in zip(pieces, chances[:, 0])} | {"c": Fraction(1e-6)}
+        exact.append(sum(exact[end - len(p)] * c for p, c in ways.items() if run[:end].endswith(p)))
+    for stretch in (20_000, 7):
+        monkeypatch.setattr(language, "STRETCH", stretch)
+        found = lattice.log_chances([run], chances)[0, 0]
+        assert np.isclose(found, math.log(exact[-1].numerator) - math.log(exact[-1].denominator))
+        # Short runs give the same sums and expected pieces both ways.
+        runs, n = [run[:20], run[5:9], run[30:60]], np.array([1.0, 2.0, 5.0])
+        short = lattice.log_chances(runs, chances), lattice.expected(runs, n, chances[:, 0])
+        with monkeypatch.context() as all_long:
+            all_long.setattr(language, "SHORT_RUN", 0)
+            assert np.allclose(lattice.log_chances(runs, chances), short[0])
+            assert np.allclose(lattice.expected(runs, n, chances[:, 0]), short[1])
+
+
 def test_long_pieces_count():
     pieces = letter_pieces(["▁Information", "▁info", "x1", *"▁abcdefghijklmnopqrstuvwxyz"])
     assert "▁information" in pieces
