@@ -19,8 +19,9 @@ from shopstream.operators.trends import (
     outcome_label,
     pair_counts,
 )
+from shopstream.operators.rule_learning import combination_counts, learn_rules
 from shopstream.operators.rules import validate_rules
-from shopstream.schema import AMOUNT_TYPE
+from shopstream.schema import AMOUNT_TYPE, PAYMENT_TYPES, RULE_ATTRIBUTES
 from shopstream.sources.tables import read_table
 from shopstream.plans.synthesis import customers_table, products_table
 
@@ -287,3 +288,27 @@ def trend_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = orders.where("time is not null").withColumn("day", utc_date(F.col("time")))
     labelled = dated.withColumn("outcome", outcome_label(F.col("payment_txn_success")))
     return change_points(labelled, all_ordered_pairs(TREND_ATTRIBUTES))
+
+
+def learn_trend_rules(spark: SparkSession, tables_dir: str, bulk_share: float = 0.02) -> DataFrame:
+    """The trend rules that the stored sales were generated with, ready for a new generation run.
+
+    Junk payment types are left out, and so are bulk buyers, customers with
+    more than ``bulk_share`` of the orders and at least 50: what they buy
+    tells about them, not about a rule.
+    """
+    columns = ["customer_id", "country", "product_category", "payment_type", "payment_txn_success"]
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), columns)
+    per_customer = orders.groupBy("customer_id").agg(F.count("*").alias("n"))
+    total = per_customer.agg(F.sum("n")).first()[0] or 0
+    # At most 1 / bulk_share customers, so this side is always small.
+    bulk = per_customer.where(F.col("n") > max(bulk_share * total, 49)).select("customer_id")
+    usual = orders.join(F.broadcast(bulk), "customer_id", "left_anti").select(
+        F.col("country").alias("customer"),
+        F.col("product_category").alias("product"),
+        F.when(F.col("payment_type").isin(*PAYMENT_TYPES), F.col("payment_type")).alias("payment"),
+        outcome_label(F.col("payment_txn_success")).alias("outcome"),
+    )
+    found = learn_rules(combination_counts(usual, RULE_ATTRIBUTES), RULE_ATTRIBUTES)
+    schema = "rule_id int, setter string, setter_value string, effect string, effect_value string, percent int"
+    return spark.createDataFrame([(i, *rule) for i, rule in enumerate(found)], schema)
