@@ -6,10 +6,13 @@ table and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import month_start, utc_date
+from shopstream.operators.forecast import forecast_counts, full_days
 from shopstream.operators.measures import (
     MEASURE_INPUTS,
     distinct_orders,
@@ -20,6 +23,7 @@ from shopstream.operators.measures import (
 )
 from shopstream.operators.shares import total_orders
 from shopstream.schema import AMOUNT_TYPE
+from shopstream.session import scratch_path
 from shopstream.sources.tables import read_table
 
 
@@ -166,3 +170,22 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("customers") / F.col("cohort_size")).cast("double").alias("retention"),
         "revenue",
     )
+
+
+def forecast_daily_sales(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """How many orders each product category will get on each of the ``days`` after the last stored one.
+
+    The last stored day may be incomplete, so nothing is learned from it
+    unless it is the only one. The range from ``low`` to ``high`` should hold
+    the true number nine times in ten.
+    """
+    orders = distinct_orders(read_table(spark, tables_dir, "sale_ledger"), ["product_category", "time"])
+    dated = orders.where("time is not null").select("product_category", utc_date(F.col("time")).alias("day"))
+    first, end = dated.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return spark.createDataFrame([], "day date, product_category string, expected double, low double, high double")
+    last = max(first, end - dt.timedelta(1))
+    # One row per category and day: written once, as several steps read it.
+    path = scratch_path(spark, "daily-orders")
+    full_days(dated, "product_category", "day", first, last).write.parquet(path)
+    return forecast_counts(spark.read.parquet(path), "product_category", "day", last, end + dt.timedelta(1), days)
