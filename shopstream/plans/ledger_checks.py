@@ -24,8 +24,9 @@ from shopstream.operators.quality import rule_counts, split_by_quality, tag_qual
 from shopstream.operators.shares import total_orders
 from shopstream.schema import AMOUNT_TYPE, SALE_COLUMNS
 from shopstream.session import scratch_path
-from shopstream.sources.serving import replace_table
+from shopstream.sources.serving import ORDERS, append_batch, replace_table, serving_table
 from shopstream.sources.tables import read_table
+from shopstream.sources.versions import TableSet
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,11 +109,22 @@ def one_row_per_order(sales: DataFrame) -> DataFrame:
     return checked
 
 
-def dedupe_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Keep exactly one row per order and write the repaired table; fail if copies differ."""
-    out_path = out_path or scratch_path(spark, "repaired_ledger")
-    one_row_per_order(_ledger(spark, tables_dir)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def repair_serving_table(serving: TableSet, batch: str) -> bool:
+    """Keep exactly one row per order of a serving table, switched in one step.
+
+    Fails, changing nothing, if copies of an order differ. ``batch`` names this
+    repair: a name used before changes nothing and returns false.
+    """
+    return serving.commit(batch, restated={ORDERS: one_row_per_order(serving.stored(ORDERS))})
+
+
+def dedupe_ledger(spark: SparkSession, tables_dir: str, path: str | None = None, name: str | None = None) -> DataFrame:
+    """Repair a serving table that holds the stored sales with all their repeats, in place; return it."""
+    path = path or scratch_path(spark, "repaired_ledger")
+    serving = serving_table(spark, path, name or path.rsplit("/", 1)[-1].replace("-", "_"))
+    append_batch(_ledger(spark, tables_dir).select(*SALE_COLUMNS), serving, "stored sales")
+    repair_serving_table(serving, "one row per order")
+    return spark.table(serving.view(ORDERS))
 
 
 def repair_ledger_table(spark: SparkSession, table: str, base_path: str) -> DataFrame:

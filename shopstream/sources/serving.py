@@ -4,7 +4,28 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstream.schema import SALE_SCHEMA
+from shopstream.sources.versions import TableSet
+
+ORDERS = "orders"
+
+
+def serving_table(spark: SparkSession, path: str, name: str) -> TableSet:
+    """The sales that SQL users find in the view ``NAME_orders``; it takes each batch once."""
+    return TableSet(spark, path, name, {ORDERS: SALE_SCHEMA}, {ORDERS: "order_id"})
+
+
+def append_batch(sales: DataFrame, serving: TableSet, batch: str) -> bool:
+    """Append a batch of sales, creating the table when absent; false if the batch is already in.
+
+    A column the table does not have is an error, not a silent drop.
+    """
+    extra = [c for c in sales.columns if c not in SALE_SCHEMA.names]
+    if extra:
+        raise ValueError(f"columns not in {serving.view(ORDERS)}: {extra}")
+    return serving.commit(batch, {ORDERS: sales.select(*SALE_SCHEMA.names)})
 
 
 def append_jdbc(
@@ -50,11 +71,18 @@ def replace_table(df: DataFrame, table: str, base_path: str) -> str:
 
     The new rows are written to a fresh version folder under ``base_path``
     first; only after that write succeeds is the table pointed at it, so a
-    failed job leaves the old version in place. Returns the new folder.
+    failed job leaves the old version in place and readers always find a
+    table. The columns have to stay as they are. Returns the new folder.
     """
     spark = df.sparkSession
     version = f"{base_path.rstrip('/')}/version={uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.table(table).dtypes != df.dtypes:
+        raise ValueError(f"columns differ from those of {table}: {df.dtypes}")
     df.write.mode("errorifexists").parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source="parquet")
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=version, source="parquet")
     return version

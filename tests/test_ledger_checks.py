@@ -54,6 +54,26 @@ def test_dedupe_fails_when_copies_differ(spark, tmp_path):
         jobs.dedupe_ledger(spark, str(folder), str(tmp_path / "out")).collect()
 
 
+def test_serving_table_stays_as_it_was_when_its_repair_fails(spark, tmp_path):
+    from shopstream.schema import SALE_SCHEMA
+    from shopstream.sources.serving import append_batch, serving_table
+
+    def sale(order_id, qty):
+        return (order_id, 2, "A", 3, "P", "C", "upi", qty, None, None, "X", "Y", "w", "1", True, "")
+
+    def orders(*rows):
+        return spark.createDataFrame(list(rows), SALE_SCHEMA)
+
+    serving = serving_table(spark, str(tmp_path / "t"), "repair_test")
+    append_batch(orders(sale(1, 1), sale(1, 1), sale(2, 5)), serving, "first")
+    assert jobs.repair_serving_table(serving, "repair 1")
+    assert spark.table("repair_test_orders").count() == 2
+    append_batch(orders(sale(2, 6)), serving, "second")
+    with pytest.raises(Exception, match="differing rows"):
+        jobs.repair_serving_table(serving, "repair 2")
+    assert sorted(r.qty for r in spark.table("repair_test_orders").collect()) == [1, 5, 6]
+
+
 def test_repair_replaces_a_catalog_table_in_place(spark, sf0001, tmp_path):
     from shopstream.sources.serving import append_table
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from shopstream.operators.codec import decode_messages
 from shopstream.plans import publishing, reference_sql
 from shopstream.plans.synthesis import synthesize_sales
 from shopstream.schema import SALE_COLUMNS, SALE_SCHEMA
+from shopstream.sources.serving import append_batch, append_table, serving_table
 
 
 def _decode_values(messages):
@@ -52,17 +54,22 @@ def test_query_loaded_sales_sql_matches(spark, sf001):
 
 
 def test_serving_table_appends_once(spark, sf0001, tmp_path):
-    from shopstream.sources.serving import append_table
-
     table = publishing.load_serving_table(spark, sf0001, "serving_test", str(tmp_path / "t"))
     assert_same(table, sf0001, reference_sql("load_serving_table"))
-    n = table.count()
-    batch = table.limit(10)
-    append_table(spark.createDataFrame(batch.collect(), table.schema), "serving_test")
-    assert spark.table("serving_test").count() == n + 10
-    extra = batch.withColumn("surprise", F.lit(1))
-    try:
-        append_table(extra, "serving_test")
-        raise AssertionError("an unknown column was accepted")
-    except ValueError as err:
-        assert "surprise" in str(err)
+    n, batch = table.count(), spark.createDataFrame(table.limit(10).collect(), table.schema)
+    serving = serving_table(spark, str(tmp_path / "t"), "serving_test")
+    assert publishing.load_serving_table(spark, sf0001, "serving_test", str(tmp_path / "t")).count() == n
+    assert append_batch(batch, serving, "further") and not append_batch(batch, serving, "further")
+    assert spark.table("serving_test_orders").count() == n + 10
+    with pytest.raises(ValueError, match="surprise"):
+        append_batch(batch.withColumn("surprise", F.lit(1)), serving, "odd")
+    assert spark.table("serving_test_orders").count() == n + 10
+
+
+def test_catalog_table_refuses_unknown_columns(spark, tmp_path):
+    rows = spark.range(10)
+    append_table(rows, "catalog_test", str(tmp_path / "t"))
+    append_table(rows, "catalog_test")
+    assert spark.table("catalog_test").count() == 20
+    with pytest.raises(ValueError, match="surprise"):
+        append_table(rows.withColumn("surprise", F.lit(1)), "catalog_test")
