@@ -17,6 +17,7 @@ from shopstream.operators.codec import (
 from shopstream.operators.generation import to_sales_records
 from shopstream.operators.quality import check_quality
 from shopstream.operators.sampling import eligible_join, select_matching
+from shopstream.plans.publishing import decode_or_reject
 from shopstream.schema import CUSTOMER_SCHEMA, SALE_SCHEMA
 from shopstream.sources.csv import read_dimension_csv
 from shopstream.sources.messages import kafka_read_options, kafka_write_options, read_messages, write_messages
@@ -159,3 +160,15 @@ def test_resumable_load_stores_each_id_once(spark, tmp_path):
 
 def test_sale_schema_has_sixteen_fields():
     assert len(SALE_SCHEMA.fields) == 16
+
+
+def test_messages_are_split_and_decoded_with_one_parse_each(spark):
+    """Made up for the test: whole, cut, padded and non-object messages."""
+    texts = ['{"order_id":1,"qty":2}', '{"order_id":2', ' \t{"order_id":3} ', "[1]", "null", '{"order_id":4} {}', None]
+    messages = spark.createDataFrame(list(enumerate(texts, 1)), "order_id long, value string")
+    found = decode_or_reject(messages)
+    rows = sorted((r["order_id"], r["qty"], r["rejected"]) for r in found.collect())
+    assert [(i, rejected) for i, _, rejected in rows] == [(1, False), (2, True), (3, False), *((i, True) for i in (4, 5, 6, 7))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # One parse to decode and one to reject; the text of a parse names the parser twice.
+    assert plan.lower().count("parsejson(") == 4
