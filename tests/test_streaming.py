@@ -163,3 +163,12 @@ def test_a_table_of_part_files_is_read_whole(spark, sf0001, tmp_path, name):
     found, expected = run(spark, str(tmp_path)), run(spark, sf0001)
     assert found.count() > 0
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_batches_are_bounded_by_bytes_whatever_the_files(spark, sf0001, tmp_path):
+    source, sizes = str(tmp_path / "source"), []
+    messages_table(spark, sf0001).repartition(6).write.parquet(source)
+    stream = read_record_table_stream(spark, source, "*.parquet", max_bytes_per_trigger=1000)
+    query = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 6 and sum(sizes) == messages_table(spark, sf0001).count()
