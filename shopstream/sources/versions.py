@@ -10,7 +10,7 @@ what a failed attempt left behind is never read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +85,15 @@ class TableSet:
         self,
         batch: str,
         added: Mapping[str, DataFrame] = {},
-        restated: Mapping[str, DataFrame] = {},
+        restated: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]] = {},
         replaced: Mapping[str, DataFrame] = {},
     ) -> bool:
         """Add rows to some tables, restate others whole, and show the result; false if ``batch`` is already in.
 
         ``replaced`` names rows that make way, by key and by ``old_commit``,
         the commit that brought them. The first commit has to fill all tables.
+        A restated table may be a function of the added rows as written, which
+        spares computing them again.
         """
         log = self.log()
         if any(r["batch"] == batch for r in log):
@@ -101,8 +103,12 @@ class TableSet:
         if version == 1 and set(self.schemas) - {*added, *restated}:
             raise ValueError("the first batch has to fill all tables")
         commit = f"c{version}_{uuid.uuid4().hex}"
+        written = {}
         for table, rows in {**added, **restated}.items():
-            rows.write.parquet(f"{self.path}/{table}/commit={commit}")
+            folder = f"{self.path}/{table}/commit={commit}"
+            rows = rows(written) if callable(rows) else rows
+            rows.write.parquet(folder)
+            written[table] = self.spark.read.schema(rows.schema).parquet(folder)
         for table, rows in replaced.items():
             rows.select(self.keys[table], "old_commit").write.parquet(f"{self.path}/{table}_replaced/commit={commit}")
         row = (version, batch, commit, sorted(restated), sorted(replaced))

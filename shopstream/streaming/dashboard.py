@@ -75,8 +75,12 @@ class SalesDashboard:
         """Start with stored sales, whose repeated rows are copies; messages never replace these orders."""
         orders = distinct_orders(sales, SALE_COLUMNS).select(*SALE_COLUMNS)
         unsent = [F.lit(None).cast(t).alias(c) for c, t in zip(ARRIVAL_ORDER, ["timestamp", "string", "int", "bigint"])]
-        figures = daily_figures(orders.select(*COUNTED, F.lit(1).alias("sign")))
-        return self.tables.commit("stored sales", {SALES: orders.select("*", *unsent).sortWithinPartitions("order_id")}, {FIGURES: figures})
+        added = orders.select("*", *unsent).sortWithinPartitions("order_id")
+        return self.tables.commit(
+            "stored sales",
+            {SALES: added},
+            {FIGURES: lambda written: daily_figures(written[SALES].select(*COUNTED, F.lit(1).alias("sign")))},
+        )
 
     def add(self, messages: DataFrame, batch: str) -> bool:
         """Add the valid orders of a batch of bus records that the serving table lacks.

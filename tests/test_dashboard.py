@@ -75,3 +75,17 @@ def test_a_failed_attempt_is_never_seen(spark, sf0001, tmp_path, monkeypatch):
     assert dashboard.add(read_table(spark, sf0001, "sale_messages"), "epoch 0")
     after = spark.table("half_written_sales")
     assert after.count() > before and after.count() == after.select("order_id").distinct().count()
+
+
+def test_stored_sales_are_made_distinct_once(spark, sf0001, tmp_path):
+    dashboard = SalesDashboard(spark, str(tmp_path), "read_once")
+    drawn = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            drawn.add(batch.num_rows)
+            yield batch
+
+    sales = read_table(spark, sf0001, "sale_ledger").select(*SALE_COLUMNS)
+    dashboard.load(sales.mapInArrow(count, sales.schema))
+    assert drawn.value == sales.count()
