@@ -172,3 +172,14 @@ def test_batches_are_bounded_by_bytes_whatever_the_files(spark, sf0001, tmp_path
     query = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     query.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 6 and sum(sizes) == messages_table(spark, sf0001).count()
+
+
+def test_a_large_batch_is_spread_over_more_tasks(spark, sf0001, tmp_path):
+    source, tasks = str(tmp_path / "source"), []
+    messages_table(spark, sf0001).coalesce(1).write.parquet(source)
+    stored = sum(f.stat().st_size for f in (tmp_path / "source").glob("*.parquet"))
+    for limit in (stored, -(-stored // 5)):
+        stream = read_record_table_stream(spark, source, "*.parquet", spread_to=2, max_bytes_per_task=limit)
+        query = stream.writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+        query.option("checkpointLocation", str(tmp_path / f"c{limit}")).trigger(availableNow=True).start().awaitTermination()
+    assert tasks == [2, 5]
