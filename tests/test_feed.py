@@ -22,6 +22,13 @@ def test_a_replayed_ledger_comes_back_unchanged(spark, odd, tmp_path):
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
 
 
+def test_orders_loaded_in_one_batch_are_not_compared_again(spark, sf0001, tmp_path, capsys):
+    found = feed_jobs.replay_ledger_through_feed(spark, sf0001, str(tmp_path / "w"))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert found.count() == found.select("order_id").distinct().count() > 0
+
+
 def test_the_feed_carries_the_planted_trends(spark, sf0001, tmp_path):
     rows = feed_jobs.run_sales_feed(spark, sf0001, str(tmp_path / "w")).collect()
     assert rows and len({r["rule_id"] for r in rows}) == len(rows)
